@@ -15,7 +15,8 @@ from caretrail.functions.measures import growth_pct, outcome_band, outcome_score
 from caretrail.operators.cleaning import Instant, stamp_kpi
 from caretrail.schema import OUTCOMES_COLUMNS, RATES_COLUMNS, TRENDS_COLUMNS
 
-FLAGGED = F.col("readmission_flag") == F.lit("Y")
+def flagged() -> Column:
+    return F.col("readmission_flag") == F.lit("Y")
 
 
 def stay_count() -> Column:
@@ -33,7 +34,7 @@ def distinct_diagnoses() -> Column:
 
 
 def flagged_count() -> Column:
-    return F.count_if(FLAGGED)
+    return F.count_if(flagged())
 
 
 def calendar_parts(df: DataFrame, date_col: str = "admission_date") -> DataFrame:

@@ -41,3 +41,60 @@ def stays(spark: SparkSession, tables_dir: str, at: Instant = None, order_by: li
     """Silver stays of the whole feed, computed in place (not stored), default masking policy."""
     silver, _ = silver_plan(landed_bronze(spark, tables_dir), DEFAULT_POLICY, at, order_by)
     return silver
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views named after the landed tables. Tests
+# run it next to the Spark jobs and compare the results row for row.
+
+
+def round2_sql(expr: str) -> str:
+    """Round half up to 2 places through the decimal text of the double, as Spark does."""
+    return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE)"
+
+
+def _date_sql(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+        f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END"
+    )
+
+
+# CTE ``parsed``: every landed row with its three dates parsed.
+PARSED_FEED_SQL = f"""
+parsed AS (
+  SELECT source_file, line_no, landed_at, patient_id, first_name, last_name,
+         {_date_sql('date_of_birth')} AS date_of_birth, gender, contact_number, email,
+         {_date_sql('admission_date')} AS admission_date,
+         {_date_sql('discharge_date')} AS discharge_date,
+         department, diagnosis_code, diagnosis_desc, attending_doctor, hospital_id, readmission_flag
+  FROM admission_feed
+)"""
+
+# CTEs ``parsed``, ``complete``, ``cleaned`` and ``stays``: the silver stays of the feed
+# (default masking policy, versions ordered by arrival, file and line).
+SILVER_STAYS_SQL = PARSED_FEED_SQL + """,
+complete AS (
+  SELECT * FROM parsed
+  WHERE patient_id IS NOT NULL AND admission_date IS NOT NULL AND department IS NOT NULL
+),
+cleaned AS (
+  SELECT '***MASKED***' AS first_name, '***MASKED***' AS last_name, CAST(NULL AS DATE) AS date_of_birth,
+         upper(trim(gender, ' ')) AS gender,
+         regexp_replace(contact_number, '[0-9]', '*', 'g') AS contact_number,
+         '***MASKED***' AS email, admission_date, discharge_date,
+         upper(trim(department, ' ')) AS department, trim(diagnosis_code, ' ') AS diagnosis_code,
+         diagnosis_desc, attending_doctor, hospital_id,
+         CASE WHEN upper(trim(readmission_flag, ' ')) IN ('YES', 'Y', '1') THEN 'Y' ELSE 'N' END AS readmission_flag,
+         landed_at AS ingestion_timestamp, 'silver' AS layer, 'EHR_SYSTEM' AS data_source,
+         CAST(discharge_date - admission_date AS INTEGER) AS length_of_stay_days,
+         sha256(patient_id) AS patient_id, source_file, line_no
+  FROM complete
+),
+stays AS (
+  SELECT * EXCLUDE (rn, source_file, line_no) FROM (
+    SELECT *, row_number() OVER (PARTITION BY patient_id, admission_date
+                                 ORDER BY ingestion_timestamp DESC, source_file DESC, line_no DESC) AS rn
+    FROM cleaned)
+  WHERE rn = 1
+)"""

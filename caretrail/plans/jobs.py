@@ -262,3 +262,99 @@ def audit_log(spark: SparkSession, tables_dir: str, run_id: str | None = None) -
     path = f"{run.warehouse.root}/audit/transform_log"
     append_table(spark.createDataFrame(rows, AUDIT_SCHEMA), path)
     return spark.read.schema(AUDIT_SCHEMA).parquet(path).where(F.col("run_id") == run_id)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the stored layers. Run-time stamps are not fixed by
+# the data, so the SQL gives them as NULL and tests leave them out.
+
+_S = inputs.SILVER_STAYS_SQL
+_r2 = inputs.round2_sql
+
+CLEAN_ADMISSIONS_SQL = f"""
+WITH {_S}
+SELECT {", ".join(c if c != "transformed_timestamp" else "CAST(NULL AS TIMESTAMP) AS transformed_timestamp"
+                  for c in SILVER_COLUMNS if c != "pii_masked")}, true AS pii_masked
+FROM stays"""
+
+# CTE ``monthly``: admissions per hospital, department and calendar month of the stays.
+_MONTHLY_SQL = f"""
+monthly AS (
+  SELECT hospital_id, department, CAST(year(admission_date) AS INTEGER) AS admission_year,
+         CAST(month(admission_date) AS INTEGER) AS admission_month, count(*) AS total_admissions,
+         {_r2('avg(length_of_stay_days)')} AS avg_length_of_stay,
+         count(DISTINCT diagnosis_code) AS unique_diagnoses
+  FROM stays GROUP BY 1, 2, 3, 4
+)"""
+
+ADMISSION_TRENDS_SQL = f"""
+WITH {_S}, {_MONTHLY_SQL}
+SELECT hospital_id, department, admission_year, admission_month, total_admissions, avg_length_of_stay,
+       unique_diagnoses, prev AS prev_month_admissions,
+       {_r2('(total_admissions - prev) / prev * 100')} AS mom_growth_pct,
+       CAST(NULL AS TIMESTAMP) AS gold_timestamp
+FROM (SELECT *, lag(total_admissions) OVER (PARTITION BY hospital_id, department
+                                            ORDER BY admission_year, admission_month) AS prev
+      FROM monthly)"""
+
+_RATES_SQL = """
+rates AS (
+  SELECT hospital_id, department, count(*) AS total_patients,
+         count(*) FILTER (WHERE readmission_flag = 'Y') AS readmitted_patients
+  FROM stays GROUP BY 1, 2
+)"""
+
+READMISSION_RATES_SQL = f"""
+WITH {_S}, {_RATES_SQL}
+SELECT hospital_id, department, total_patients, readmitted_patients, rate AS readmission_rate_pct,
+       CASE WHEN rate >= 20 THEN 'HIGH' WHEN rate >= 10 THEN 'MEDIUM' ELSE 'LOW' END AS risk_category,
+       CAST(NULL AS TIMESTAMP) AS gold_timestamp
+FROM (SELECT *, {_r2('readmitted_patients / total_patients * 100')} AS rate FROM rates)"""
+
+_OUTCOMES_SQL = f"""
+outcomes AS (
+  SELECT diagnosis_code, diagnosis_desc, department, count(*) AS total_cases,
+         {_r2('avg(length_of_stay_days)')} AS avg_los_days,
+         count(*) FILTER (WHERE readmission_flag = 'Y') AS readmissions
+  FROM stays GROUP BY 1, 2, 3
+)"""
+
+TREATMENT_OUTCOMES_SQL = f"""
+WITH {_S}, {_OUTCOMES_SQL}
+SELECT diagnosis_code, diagnosis_desc, department, total_cases, avg_los_days, readmissions,
+       score AS outcome_score,
+       CASE WHEN score >= 90 THEN 'EXCELLENT' WHEN score >= 75 THEN 'GOOD' WHEN score >= 60 THEN 'FAIR'
+            ELSE 'NEEDS_IMPROVEMENT' END AS outcome_category,
+       CAST(NULL AS TIMESTAMP) AS gold_timestamp
+FROM (SELECT *, {_r2('(1 - readmissions / total_cases) * 100')} AS score FROM outcomes)"""
+
+DAILY_REFRESH_RUN_SQL = f"""
+WITH {_S}, {_MONTHLY_SQL}, {_RATES_SQL}, {_OUTCOMES_SQL}
+SELECT 'ingested' AS stage, count(*) AS row_count FROM admission_feed
+UNION ALL SELECT 'bronze', count(*) FROM admission_feed
+UNION ALL SELECT 'silver', count(*) FROM stays
+UNION ALL SELECT 'admission_trends', count(*) FROM monthly
+UNION ALL SELECT 'readmission_rates', count(*) FROM rates
+UNION ALL SELECT 'treatment_outcomes', count(*) FROM outcomes"""
+
+STAGE_COUNTS_SQL = f"""
+WITH {_S}
+SELECT 'ingested' AS stage, count(*) AS row_count FROM admission_feed
+UNION ALL SELECT 'bronze_read', count(*) FROM admission_feed
+UNION ALL SELECT 'complete', count(*) FROM complete
+UNION ALL SELECT 'silver', count(*) FROM stays"""
+
+CLUSTER_GOLD_TABLES_SQL = f"""
+WITH {_S}, {_MONTHLY_SQL}, {_RATES_SQL}, {_OUTCOMES_SQL}
+SELECT 'admission_trends' AS table_name, count(*) AS row_count FROM monthly
+UNION ALL SELECT 'readmission_rates', count(*) FROM rates
+UNION ALL SELECT 'treatment_outcomes', count(*) FROM outcomes"""
+
+REGISTER_LAYER_TABLES_SQL = f"""
+WITH {_S}, {_MONTHLY_SQL}, {_RATES_SQL}, {_OUTCOMES_SQL}
+SELECT 'bronze.patient_raw' AS table_name, count(*) AS row_count, ['hospital_id'] AS partition_columns
+FROM admission_feed
+UNION ALL SELECT 'silver.patient_clean', count(*), ['department'] FROM stays
+UNION ALL SELECT 'gold.admission_trends', count(*), ['hospital_id'] FROM monthly
+UNION ALL SELECT 'gold.readmission_rates', count(*), CAST([] AS VARCHAR[]) FROM rates
+UNION ALL SELECT 'gold.treatment_outcomes', count(*), ['department'] FROM outcomes"""

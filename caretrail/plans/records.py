@@ -107,3 +107,46 @@ def latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_latest_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per patient and admission date: the version that landed last."""
     return latest_records(spark, tables_dir).select(*LATEST_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the record-level jobs.
+
+_RAW = ", ".join(RAW_FIELDS)
+
+READ_ADMISSION_CSV_SQL = f"WITH {inputs.PARSED_FEED_SQL} SELECT source_file, line_no, {_RAW} FROM parsed"
+
+DROP_INCOMPLETE_ADMISSIONS_SQL = (
+    f"WITH {inputs.PARSED_FEED_SQL} SELECT source_file, line_no, {_RAW} FROM parsed "
+    "WHERE patient_id IS NOT NULL AND admission_date IS NOT NULL AND department IS NOT NULL"
+)
+
+NORMALIZE_ADMISSION_FIELDS_SQL = """
+SELECT source_file, line_no, upper(trim(gender, ' ')) AS gender, upper(trim(department, ' ')) AS department,
+       trim(diagnosis_code, ' ') AS diagnosis_code,
+       CASE WHEN upper(trim(readmission_flag, ' ')) IN ('YES', 'Y', '1') THEN 'Y' ELSE 'N' END AS readmission_flag
+FROM admission_feed"""
+
+LENGTH_OF_STAY_SQL = (
+    f"WITH {inputs.PARSED_FEED_SQL} SELECT source_file, line_no, admission_date, discharge_date, "
+    "CAST(discharge_date - admission_date AS INTEGER) AS length_of_stay_days FROM parsed"
+)
+
+# Written for the default policy table (hash the id, mask names and mail, drop the birth
+# date, star the phone digits).
+MASK_PATIENT_FIELDS_SQL = """
+SELECT source_file, line_no, sha256(patient_id) AS patient_id, '***MASKED***' AS first_name,
+       '***MASKED***' AS last_name, CAST(NULL AS VARCHAR) AS date_of_birth, gender,
+       regexp_replace(contact_number, '[0-9]', '*', 'g') AS contact_number, '***MASKED***' AS email,
+       admission_date, discharge_date, department, diagnosis_code, diagnosis_desc, attending_doctor,
+       hospital_id, readmission_flag
+FROM admission_feed"""
+
+KEEP_LATEST_ADMISSION_SQL = f"""
+WITH {inputs.PARSED_FEED_SQL}
+SELECT {", ".join(LATEST_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY patient_id, admission_date
+                               ORDER BY landed_at DESC, source_file DESC, line_no DESC) AS rn
+  FROM parsed
+  WHERE patient_id IS NOT NULL AND admission_date IS NOT NULL AND department IS NOT NULL)
+WHERE rn = 1"""
