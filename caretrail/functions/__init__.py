@@ -1,6 +1,12 @@
 """Column builders: each takes and returns a Spark ``Column`` and runs inside codegen."""
 
-from caretrail.functions.dates import age_in_years, parse_calendar_date, parse_compact_date
+from caretrail.functions.dates import (
+    age_in_years,
+    parse_calendar_date,
+    parse_compact_date,
+    utc_date,
+    utc_timestamp,
+)
 from caretrail.functions.labels import normalize_code, normalize_flag, normalize_label, trim_spaces
 from caretrail.functions.masks import keyed_hash, mask_constant, mask_digits, mask_hash, mask_null
 from caretrail.functions.measures import band, growth_pct, outcome_band, outcome_score, rate_pct, risk_band
@@ -24,4 +30,6 @@ __all__ = [
     "rate_pct",
     "risk_band",
     "trim_spaces",
+    "utc_date",
+    "utc_timestamp",
 ]

@@ -38,3 +38,23 @@ def age_in_years(birth: Column | str, on: Column | str) -> Column:
         (F.month(on) == F.month(birth)) & (F.dayofmonth(on) < F.dayofmonth(birth))
     )
     return years - F.when(before_birthday, 1).otherwise(0)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(as_column(ts)) / F.lit(86400)).cast("int"))
+
+
+def utc_timestamp(value) -> Column:
+    """A timestamp literal for a naive datetime read as UTC (or an aware one), session-zone free."""
+    import calendar
+    import datetime as dt
+
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    micros = calendar.timegm(value.timetuple()) * 1_000_000 + value.microsecond
+    return F.timestamp_micros(F.lit(micros))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.dates import parse_calendar_date
+from caretrail.functions.dates import parse_calendar_date, utc_timestamp
 from caretrail.functions.labels import normalize_code, normalize_flag, normalize_label
 from caretrail.schema import COMPLETE_VALUES, DATE_FIELDS
 
@@ -25,7 +25,7 @@ def _instant(at: Instant) -> Column:
         return F.current_timestamp()
     if isinstance(at, Column):
         return at
-    return F.lit(at).cast("timestamp")
+    return utc_timestamp(at)
 
 
 def parse_dates(df: DataFrame, fields: Sequence[str] = DATE_FIELDS) -> DataFrame:

@@ -37,9 +37,17 @@ def landed_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_to_bronze(feed(spark, tables_dir), F.col("landed_at"))
 
 
-def stays(spark: SparkSession, tables_dir: str, at: Instant = None, order_by: list[Column] | None = None) -> DataFrame:
+def stays(
+    spark: SparkSession,
+    tables_dir: str,
+    at: Instant = None,
+    order_by: list[Column] | None = None,
+    extra: dict[str, Column] | None = None,
+    bronze: DataFrame | None = None,
+) -> DataFrame:
     """Silver stays of the whole feed, computed in place (not stored), default masking policy."""
-    silver, _ = silver_plan(landed_bronze(spark, tables_dir), DEFAULT_POLICY, at, order_by)
+    source = bronze if bronze is not None else landed_bronze(spark, tables_dir)
+    silver, _ = silver_plan(source, DEFAULT_POLICY, at, order_by, extra=extra)
     return silver
 
 
@@ -53,7 +61,8 @@ def round2_sql(expr: str) -> str:
     return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE)"
 
 
-def _date_sql(col: str) -> str:
+def landed_date_sql(col: str) -> str:
+    """SQL parsing landed ``YYYY-M-D`` text to a date, NULL otherwise."""
     return (
         f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
         f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END"
@@ -64,9 +73,9 @@ def _date_sql(col: str) -> str:
 PARSED_FEED_SQL = f"""
 parsed AS (
   SELECT source_file, line_no, landed_at, patient_id, first_name, last_name,
-         {_date_sql('date_of_birth')} AS date_of_birth, gender, contact_number, email,
-         {_date_sql('admission_date')} AS admission_date,
-         {_date_sql('discharge_date')} AS discharge_date,
+         {landed_date_sql('date_of_birth')} AS date_of_birth, gender, contact_number, email,
+         {landed_date_sql('admission_date')} AS admission_date,
+         {landed_date_sql('discharge_date')} AS discharge_date,
          department, diagnosis_code, diagnosis_desc, attending_doctor, hospital_id, readmission_flag
   FROM admission_feed
 )"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caretrail.functions.dates import utc_timestamp
 from caretrail.operators import kpis
 from caretrail.operators.clustering import zorder_cluster
 from caretrail.operators.dedup import feed_to_bronze
@@ -66,7 +67,7 @@ def clean_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _one_gold(spark: SparkSession, tables_dir: str, table: str, frame_fn) -> DataFrame:
     warehouse = Warehouse.fresh(spark, _short(table))
-    at = F.lit(now_utc()).cast("timestamp")
+    at = utc_timestamp(now_utc())
     frame = frame_fn(inputs.stays(spark, tables_dir), at)
     write_gold(spark, frame, SPEC[table], warehouse.path(table))
     register_layer(spark, warehouse, table)
@@ -200,7 +201,7 @@ def overwrite_silver_partitions(spark: SparkSession, tables_dir: str) -> DataFra
     """
     warehouse = Warehouse.fresh(spark, "replace")
     path = warehouse.path(SILVER_TABLE)
-    older = inputs.landed_bronze(spark, tables_dir).where(F.col("landed_at") < F.lit("2023-01-01").cast("timestamp"))
+    older = inputs.landed_bronze(spark, tables_dir).where(F.col("landed_at") < utc_timestamp("2023-01-01"))
     overwrite_table(older.select(*BRONZE_COLUMNS), path, ["hospital_id"])
     stored = replace_silver(spark, inputs.stays(spark, tables_dir, now_utc()), path)
     return stored.select(*SILVER_CHECK_COLUMNS)
@@ -214,7 +215,7 @@ def append_with_schema_widening(spark: SparkSession, tables_dir: str) -> DataFra
     warehouse = Warehouse.fresh(spark, "widen")
     path = warehouse.path(BRONZE_TABLE)
     bronze = feed_to_bronze(inputs.feed(spark, tables_dir), now_utc())
-    early = F.col("landed_at") < F.lit(WIDENING_CUTOFF).cast("timestamp")
+    early = F.col("landed_at") < utc_timestamp(WIDENING_CUTOFF)
     append_table(bronze.where(early).select(*BRONZE_COLUMNS), path, ["hospital_id"])
     wide = bronze.where(~early).select(*BRONZE_COLUMNS).withColumn("intake_channel", F.lit("CSV"))
     append_table(wide, path, ["hospital_id"])

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.functions.dates import utc_timestamp
 from caretrail.operators import kpis
 from caretrail.operators.cleaning import Instant, drop_incomplete, normalize_fields, stamp_clean, with_length_of_stay
 from caretrail.operators.clustering import zorder_cluster
@@ -142,8 +143,13 @@ def silver_plan(
     at: Instant = None,
     order_by: Sequence[Column] | None = None,
     observe: bool = False,
+    extra: dict[str, Column] | None = None,
 ) -> tuple[DataFrame, dict[str, Observation]]:
-    """The silver plan, optionally observing row counts at each stage while it runs."""
+    """The silver plan, optionally observing row counts at each stage while it runs.
+
+    ``extra`` columns are computed on the complete rows before masking (for
+    example an age band from the raw birth date) and kept after the silver columns.
+    """
     observations: dict[str, Observation] = {}
 
     def tap(df: DataFrame, name: str) -> DataFrame:
@@ -153,10 +159,12 @@ def silver_plan(
         return df
 
     complete = tap(drop_incomplete(tap(bronze, "bronze")), "complete")
+    if extra:
+        complete = complete.withColumns(extra)
     cleaned = complete.transform(normalize_fields).transform(with_length_of_stay).transform(
         apply_mask_policy, policy
     )
-    silver = stamp_clean(keep_latest(cleaned, STAY_KEY, order_by), at).select(*SILVER_COLUMNS)
+    silver = stamp_clean(keep_latest(cleaned, STAY_KEY, order_by), at).select(*SILVER_COLUMNS, *(extra or {}))
     return tap(silver, "silver"), observations
 
 
@@ -235,7 +243,7 @@ def refresh_gold(
     # by all three tables; persisting it is safe because it can be recomputed.
     cube = kpis.kpi_cube(silver).persist()
     try:
-        frames = gold_frames(cube, F.lit(run_at).cast("timestamp"))
+        frames = gold_frames(cube, utc_timestamp(run_at))
         for spec in GOLD_TABLES:
             final = warehouse.path(spec.table)
             staging = final + "__staging" if cluster else final
