@@ -20,8 +20,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(tables_dir, FEED_TABLE))
+def feed(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """The landed admission rows; ``spread=False`` keeps the scan as stored (for batch ingest,
+    whose partitioned write redistributes the rows anyway)."""
+    return read_feed(spark, table_path(tables_dir, FEED_TABLE), spread)
 
 
 def hl7(spark: SparkSession, tables_dir: str) -> DataFrame:

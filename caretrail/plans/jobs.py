@@ -52,7 +52,7 @@ def _short(table: str) -> str:
 def ingest_admission_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every landed row to a fresh bronze table and read it back."""
     warehouse = Warehouse.fresh(spark, "ingest")
-    rows = ingest_admissions(spark, inputs.feed(spark, tables_dir), warehouse)
+    rows = ingest_admissions(spark, inputs.feed(spark, tables_dir, spread=False), warehouse)
     log.info("bronze: %d rows ingested into %s", rows, warehouse.path(BRONZE_TABLE))
     return read_layer(spark, warehouse, BRONZE_TABLE)
 
@@ -121,7 +121,7 @@ def run_daily(spark: SparkSession, tables_dir: str, job: str = "daily"):
     warehouse = Warehouse.fresh(spark, job)
     return daily_run(
         spark,
-        inputs.feed(spark, tables_dir),
+        inputs.feed(spark, tables_dir, spread=False),
         warehouse,
         policy=inputs.policy(spark, tables_dir),
         ingest_time=F.col("landed_at"),
@@ -145,7 +145,7 @@ def daily_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows ingested, read back from bronze, complete, and kept in silver."""
     warehouse = Warehouse.fresh(spark, "stages")
-    ingested = ingest_admissions(spark, inputs.feed(spark, tables_dir), warehouse, F.col("landed_at"))
+    ingested = ingest_admissions(spark, inputs.feed(spark, tables_dir, spread=False), warehouse, F.col("landed_at"))
     counts = clean_admissions_job(spark, read_layer(spark, warehouse, BRONZE_TABLE), warehouse)
     return _stage_rows(
         spark,
@@ -171,11 +171,12 @@ def cluster_gold_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the three stored gold tables clustered on their keys; rows per rewritten table."""
     warehouse = Warehouse.fresh(spark, "cluster")
     clean_admissions_job(spark, inputs.landed_bronze(spark, tables_dir), warehouse)
-    refresh_gold(spark, read_layer(spark, warehouse, SILVER_TABLE), warehouse, cluster=False)
+    gold = refresh_gold(spark, read_layer(spark, warehouse, SILVER_TABLE), warehouse, cluster=False)
     rows = []
     for spec in GOLD_TABLES:
         source = warehouse.path(spec.table)
-        rows.append((_short(spec.table), cluster_table(spark, source, source + "__clustered", spec)))
+        rewritten = cluster_table(spark, source, source + "__clustered", spec, rows=gold.rows[spec.table])
+        rows.append((_short(spec.table), rewritten))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -188,7 +189,7 @@ def replace_silver(spark: SparkSession, silver: DataFrame, path: str) -> DataFra
     Schema and partitions are replaced entirely; a target the snapshot reads from
     is refused.
     """
-    overwrite_table(silver.hint("rebalance", "department"), path, ["department"])
+    overwrite_table(silver, path, ["department"])
     return read_table(spark, path, silver_schema())
 
 

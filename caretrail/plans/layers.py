@@ -182,7 +182,7 @@ def clean_admissions_job(
     complete and silver row counts observed during the single write.
     """
     silver, obs = silver_plan(bronze, policy, at if at is not None else now_utc(), order_by, observe=True)
-    overwrite_table(silver.hint("rebalance", "department"), warehouse.path(SILVER_TABLE), ["department"])
+    overwrite_table(silver, warehouse.path(SILVER_TABLE), ["department"])
     register_layer(spark, warehouse, SILVER_TABLE)
     return SilverCounts(*(int(obs[k].get["rows"]) for k in ("bronze", "complete", "silver")))
 
@@ -200,8 +200,6 @@ def write_gold(
     spark: SparkSession, frame: DataFrame, spec: GoldSpec, path: str
 ) -> int:
     counted, obs = _counted(frame, spec.table)
-    if spec.partition_by:
-        counted = counted.hint("rebalance", *spec.partition_by)
     overwrite_table(counted, path, spec.partition_by)
     return int(obs.get["rows"])
 
@@ -214,13 +212,28 @@ class GoldResult:
 
 
 def cluster_table(
-    spark: SparkSession, source_path: str, target_path: str, spec: GoldSpec, rows_per_file: int = 1_000_000
+    spark: SparkSession,
+    source_path: str,
+    target_path: str,
+    spec: GoldSpec,
+    rows: int | None = None,
+    rows_per_file: int = 1_000_000,
 ) -> int:
-    """Rewrite a stored gold table clustered on its keys into a new location; returns its rows."""
+    """Rewrite a stored gold table clustered on its keys into a new location; returns its rows.
+
+    ``rows`` (known from the write that produced the table) sizes the output
+    without another pass. A partitioned table gets at least one task per core,
+    each writing a contiguous range of partition values.
+    """
     stored = read_table(spark, source_path, spec.schema_fn())
-    clustered = zorder_cluster(stored, spec.cluster_by, spec.partition_by, rows_per_file=rows_per_file)
+    if rows is None:
+        rows = stored.count()
+    n_files = max(1, -(-rows // rows_per_file))
+    if spec.partition_by:
+        n_files = max(n_files, spark.sparkContext.defaultParallelism)
+    clustered = zorder_cluster(stored, spec.cluster_by, spec.partition_by, n_files=n_files)
     counted, obs = _counted(clustered, spec.table + "_clustered")
-    overwrite_table(counted, target_path, spec.partition_by)
+    overwrite_table(counted, target_path, spec.partition_by, rebalance=False)
     return int(obs.get["rows"])
 
 
@@ -249,7 +262,9 @@ def refresh_gold(
             staging = final + "__staging" if cluster else final
             result.rows[spec.table] = write_gold(spark, frames[spec.table], spec, staging)
             if cluster:
-                result.clustered_rows[spec.table] = cluster_table(spark, staging, final, spec)
+                result.clustered_rows[spec.table] = cluster_table(
+                    spark, staging, final, spec, rows=result.rows[spec.table]
+                )
             register_layer(spark, warehouse, spec.table)
     finally:
         cube.unpersist()

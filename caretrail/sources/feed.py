@@ -10,14 +10,30 @@ from pyspark.sql import functions as F
 from caretrail.schema import FEED_LINEAGE, RAW_FIELDS, REQUIRED_COLUMNS, raw_text_schema
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
+def spread_narrow(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-repartition a scan that yields fewer partitions than the cluster has cores.
+
+    A landing table stored as one large row group is read by one task, which
+    would then parse, hash and mask every row alone. Large inputs (many files or
+    row groups) are left untouched, so this never adds a shuffle at scale. The
+    hash on ``keys`` keeps the spread deterministic when a task is retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
+def read_feed(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """Landed admission rows: lineage (file, line, arrival) and the fifteen fields as text."""
-    return spark.read.parquet(path).select(*FEED_LINEAGE, *RAW_FIELDS)
+    scan = spark.read.parquet(path).select(*FEED_LINEAGE, *RAW_FIELDS)
+    return spread_narrow(scan, "source_file", "line_no") if spread else scan
 
 
 def read_hl7(spark: SparkSession, path: str) -> DataFrame:
     """Received HL7 v2 messages, one row per message."""
-    return spark.read.parquet(path).select("control_id", "received_at", "sending_facility", "message")
+    scan = spark.read.parquet(path).select("control_id", "received_at", "sending_facility", "message")
+    return spread_narrow(scan, "control_id", "received_at")
 
 
 def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:

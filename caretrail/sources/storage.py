@@ -65,8 +65,23 @@ def reads_from(df: DataFrame, path: str) -> bool:
     return any(_norm(f).startswith(target) for f in df.inputFiles())
 
 
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows clustered by the partition columns with a REBALANCE.
+
+    Without it every task writes one file per partition value it holds (tasks x
+    values small files). Adaptive execution sizes the rebalanced partitions,
+    coalescing small ones and splitting a dominant value (such as one hospital
+    holding a tenth of the rows) across several tasks.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def append_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> None:
     """Append rows; files already in the table are never touched."""
+    if rebalance:
+        df = balanced(df, partition_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -78,14 +93,18 @@ def overwrite_table(
     path: str,
     partition_by: Sequence[str] = (),
     max_records_per_file: int | None = None,
+    rebalance: bool = True,
 ) -> None:
     """Replace every row, column and partition at ``path``.
 
     Refuses a target that ``df`` itself reads, since the overwrite would delete
-    its own input before reading it.
+    its own input before reading it. ``rebalance=False`` keeps a layout the
+    caller already arranged (for example a clustered one).
     """
     if reads_from(df, path):
         raise ValueError(f"refusing to overwrite {path}: it is an input of the data being written")
+    if rebalance:
+        df = balanced(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
