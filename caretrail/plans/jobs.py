@@ -360,3 +360,14 @@ UNION ALL SELECT 'silver.patient_clean', count(*), ['department'] FROM stays
 UNION ALL SELECT 'gold.admission_trends', count(*), ['hospital_id'] FROM monthly
 UNION ALL SELECT 'gold.readmission_rates', count(*), CAST([] AS VARCHAR[]) FROM rates
 UNION ALL SELECT 'gold.treatment_outcomes', count(*), ['department'] FROM outcomes"""
+
+OVERWRITE_SILVER_PARTITIONS_SQL = f"""
+WITH {_S}
+SELECT patient_id, admission_date, nullif(department, '') AS department, hospital_id, length_of_stay_days
+FROM stays"""
+
+APPEND_WITH_SCHEMA_WIDENING_SQL = f"""
+WITH {inputs.PARSED_FEED_SQL}
+SELECT patient_id, admission_date, hospital_id, source_file, line_no,
+       CASE WHEN landed_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00' THEN 'CSV' END AS intake_channel
+FROM parsed"""

@@ -166,3 +166,21 @@ def register_table(
     if partition_by:
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Overwrite only the partitions present in ``df``; all others stay as they are.
+
+    ``df`` usually reads the table it replaces, so it is first materialized with a
+    reliable checkpoint in the shared checkpoint folder: the write then reads the
+    checkpoint, never the files it overwrites. (A partition left with no rows at
+    all is not visited by a dynamic overwrite and keeps its old files.)
+    """
+    materialized = df.checkpoint(eager=True)
+    (
+        balanced(materialized, partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )

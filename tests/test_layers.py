@@ -22,6 +22,8 @@ CASES = [
     (jobs.stage_counts, jobs.STAGE_COUNTS_SQL, ()),
     (jobs.cluster_gold_tables, jobs.CLUSTER_GOLD_TABLES_SQL, ()),
     (jobs.register_layer_tables, jobs.REGISTER_LAYER_TABLES_SQL, ()),
+    (jobs.overwrite_silver_partitions, jobs.OVERWRITE_SILVER_PARTITIONS_SQL, ()),
+    (jobs.append_with_schema_widening, jobs.APPEND_WITH_SCHEMA_WIDENING_SQL, ()),
 ]
 
 
