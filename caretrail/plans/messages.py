@@ -82,10 +82,12 @@ def _c(seg: str, n: int, k: int) -> str:
 # CTE ``hl7rows``: each message extracted into the record layout.
 HL7_ROWS_SQL = f"""
 hl7segs AS (
-  SELECT received_at, message, regexp_split_to_array(message, '\\r\\n|\\r|\\n') AS segs FROM hl7_messages
+  SELECT control_id AS message_control_id, received_at, message,
+         regexp_split_to_array(message, '\\r\\n|\\r|\\n') AS segs
+  FROM hl7_messages
 ),
 hl7fields AS (
-  SELECT received_at,
+  SELECT message_control_id, received_at,
          string_split(list_filter(segs, lambda s: starts_with(s, 'MSH|'))[1], '|') AS msh,
          string_split(list_filter(segs, lambda s: starts_with(s, 'PID|'))[1], '|') AS pid,
          string_split(list_filter(segs, lambda s: starts_with(s, 'PV1|'))[1], '|') AS pv1,
@@ -93,7 +95,7 @@ hl7fields AS (
   FROM hl7segs
 ),
 hl7rows AS (
-  SELECT nullif({_f('msh', 10, True)}, '') AS control_id, received_at,
+  SELECT message_control_id, nullif({_f('msh', 10, True)}, '') AS control_id, received_at,
          nullif({_f('msh', 9, True)}, '') AS message_type,
          {_c('pid', 3, 1)} AS patient_id, {_c('pid', 5, 2)} AS first_name, {_c('pid', 5, 1)} AS last_name,
          {_compact_date(f"nullif({_f('pid', 7)}, '')")} AS date_of_birth,
