@@ -597,3 +597,34 @@ r AS (
   UNION ALL SELECT 'email', count(*) FILTER (WHERE email IN (SELECT email FROM admission_feed WHERE email IS NOT NULL)) FROM stays
 )
 SELECT column_name, checked_rows, leaked_rows FROM r, n"""
+
+
+# ---------------------------------------------------------------------------
+# Predictive jobs (no reference SQL: checked by held-out quality instead).
+
+
+def readmission_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readmission-within-30-days risk for held-out discharged stays (Jul-Nov 2024)."""
+    from caretrail.functions.dates import age_in_years
+    from caretrail.operators import models
+
+    age = {
+        "age_band": profiles.age_band("date_of_birth", "admission_date"),
+        "age_years": age_in_years("date_of_birth", "admission_date"),
+    }
+    return models.readmission_risk(inputs.stays(spark, tables_dir, extra=age))
+
+
+def length_of_stay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length of stay predicted at admission for stays admitted from July 2024."""
+    from caretrail.operators import models
+
+    band = {"age_band": profiles.age_band("date_of_birth", "admission_date")}
+    return models.length_of_stay_predictions(inputs.stays(spark, tables_dir, extra=band))
+
+
+def admission_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily admissions per hospital and department for the 28 days after the data ends."""
+    from caretrail.operators import models
+
+    return models.volume_forecast(inputs.stays(spark, tables_dir), 28, 8)
