@@ -71,3 +71,51 @@ def read_landed_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
         .withColumn("source_file", F.col("_metadata.file_path"))
     )
 
+
+
+def landed_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of every landed CSV file under ``path``: ``source_file, header``.
+
+    Lines are scanned as text; within a file split Spark reads lines in order, so
+    the line with the smallest row id among those of the split starting at byte
+    0 is the file's first line. Only that line per file leaves the aggregation.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value"),
+    )
+    return (
+        lines.where(F.col("_block") == 0)
+        .groupBy("source_file")
+        .agg(F.min_by("value", "_row").alias("header"))
+    )
+
+
+def check_headers(headers: DataFrame, expected: Sequence[str] = RAW_FIELDS) -> DataFrame:
+    """Compare each file's header names with the fixed schema, before any row is bound.
+
+    ``status`` is 'ok', 'swapped' (same names, other order), 'missing' (a schema
+    name absent) or 'unexpected' (an unknown name). Only 'ok' files may be read
+    by position.
+    """
+    want = F.array(*[F.lit(c) for c in expected])
+    names = F.transform(F.split(F.regexp_replace("header", "\r$", ""), ","), lambda x: F.trim(x))
+    checked = headers.withColumn("header_names", names)
+    missing = F.array_except(want, F.col("header_names"))
+    unexpected = F.array_except(F.col("header_names"), want)
+    status = (
+        F.when(F.col("header_names") == want, F.lit("ok"))
+        .when(F.size(missing) > 0, F.lit("missing"))
+        .when(F.size(unexpected) > 0, F.lit("unexpected"))
+        .otherwise(F.lit("swapped"))
+    )
+    return checked.select(
+        "source_file",
+        "header_names",
+        missing.alias("missing"),
+        unexpected.alias("unexpected"),
+        status.alias("status"),
+        (status == F.lit("ok")).alias("accepted"),
+    )
