@@ -628,3 +628,25 @@ def admission_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     from caretrail.operators import models
 
     return models.volume_forecast(inputs.stays(spark, tables_dir), 28, 8)
+
+QUARANTINE_ROWS_SQL = f"""
+WITH j AS (
+  SELECT *, {inputs.landed_date_sql('admission_date')} AS adm, {inputs.landed_date_sql('discharge_date')} AS dis
+  FROM admission_feed
+),
+k AS (SELECT *, count(*) OVER (PARTITION BY patient_id, adm) AS key_rows FROM j),
+r AS (
+  SELECT *,
+    patient_id IS NULL AS r1, department IS NULL AS r2, admission_date IS NOT NULL AND adm IS NULL AS r3,
+    admission_date IS NULL AS r4, discharge_date IS NOT NULL AND dis IS NULL AS r5, coalesce(dis < adm, false) AS r6,
+    readmission_flag IS NOT NULL AND upper(trim(readmission_flag, ' ')) NOT IN ('YES', 'Y', '1', 'NO', 'N', '0') AS r7,
+    patient_id IS NOT NULL AND adm IS NOT NULL AND key_rows > 1 AS r8
+  FROM k
+)
+SELECT source_file, line_no, {", ".join(RAW_FIELDS)},
+       list_filter([CASE WHEN r1 THEN 'missing_patient_id' END, CASE WHEN r2 THEN 'missing_department' END,
+                    CASE WHEN r3 THEN 'bad_admission_date' END, CASE WHEN r4 THEN 'missing_admission_date' END,
+                    CASE WHEN r5 THEN 'bad_discharge_date' END, CASE WHEN r6 THEN 'discharge_before_admission' END,
+                    CASE WHEN r7 THEN 'unknown_flag' END, CASE WHEN r8 THEN 'duplicate_key' END],
+                   lambda x: x IS NOT NULL) AS failed_rules
+FROM r WHERE r1 OR r2 OR r3 OR r4 OR r5 OR r6"""

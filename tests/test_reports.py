@@ -37,6 +37,7 @@ CASES = [
     ("hospital_feed_freshness", reports.HOSPITAL_FEED_FRESHNESS_SQL),
     ("hl7_feed_profile", reports.HL7_FEED_PROFILE_SQL),
     ("masking_verification", reports.MASKING_VERIFICATION_SQL),
+    ("quarantine_rows", reports.QUARANTINE_ROWS_SQL),
 ]
 
 
@@ -48,3 +49,43 @@ def odd_duck(odd_dir):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, odd_dir, odd_duck, name, sql):
     assert_same(getattr(reports, name)(spark, odd_dir), odd_duck, sql)
+
+
+def test_linkage_matches_union_find(spark, odd_dir):
+    import hashlib
+
+    feed = spark.read.parquet(f"{odd_dir}/admission_feed.parquet").where("patient_id IS NOT NULL").collect()
+
+    def norm(x):
+        return None if x is None else x.strip(" ").lower()
+
+    parent = {}
+
+    def find(a):
+        while parent[a] != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+
+    owner = {}
+    for r in feed:
+        node = hashlib.sha256(r.patient_id.encode()).hexdigest()
+        parent.setdefault(node, node)
+        keys = []
+        if norm(r.first_name) is not None and norm(r.last_name) is not None and r.date_of_birth is not None:
+            keys.append(("n", norm(r.first_name), norm(r.last_name), r.date_of_birth))
+        if norm(r.email) is not None:
+            keys.append(("e", norm(r.email)))
+        for k in keys:
+            if k in owner:
+                a, b = find(node), find(owner[k])
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                owner[k] = node
+    members = {}
+    for n in parent:
+        members.setdefault(find(n), []).append(n)
+    expected = {n: (min(ms), len(ms)) for ms in members.values() for n in ms}
+    got = {r.patient_id: (r.cluster_id, r.cluster_size) for r in reports.patient_record_linkage(spark, odd_dir).collect()}
+    assert got == expected
