@@ -237,6 +237,25 @@ def cluster_table(
     return int(obs.get["rows"])
 
 
+def write_clustered(
+    spark: SparkSession, frame: DataFrame, spec: GoldSpec, path: str, rows_per_file: int = 1_000_000
+) -> int:
+    """Write a gold frame directly in its clustered layout; returns its rows.
+
+    The frame is small (groups, not stays) and comes from a persisted cube, so
+    counting it to size the files is cheap. The result is the layout
+    :func:`cluster_table` would give by rewriting the table afterwards.
+    """
+    rows = frame.count()
+    n_files = max(1, -(-rows // rows_per_file))
+    if spec.partition_by:
+        n_files = max(n_files, spark.sparkContext.defaultParallelism)
+    clustered = zorder_cluster(frame, spec.cluster_by, spec.partition_by, n_files=n_files)
+    counted, obs = _counted(clustered, spec.table)
+    overwrite_table(counted, path, spec.partition_by, rebalance=False)
+    return int(obs.get["rows"])
+
+
 def refresh_gold(
     spark: SparkSession,
     silver: DataFrame,
@@ -244,27 +263,26 @@ def refresh_gold(
     at: Instant = None,
     cluster: bool = True,
 ) -> GoldResult:
-    """Rebuild the three gold tables with one shared run time, cluster and register them.
+    """Rebuild the three gold tables with one shared run time, clustered, and register them.
 
-    Each table is first written to a staging location, then rewritten clustered
-    into its final location (never over the files being read), which is the one
-    registered in the catalog.
+    Silver is scanned once into a small cube from which all three tables follow.
+    With ``cluster`` each table is written range-partitioned and sorted on its
+    lookup keys (Z-order for two keys); without it, in plain partitioned layout.
     """
     run_at = at if at is not None else now_utc()
     result = GoldResult(run_at)
-    # Silver is scanned once: the cube is small (groups, not stays) and is reused
-    # by all three tables; persisting it is safe because it can be recomputed.
+    # The cube is small and reused by all three tables; persisting it is safe
+    # because a lost block is recomputed from silver.
     cube = kpis.kpi_cube(silver).persist()
     try:
         frames = gold_frames(cube, utc_timestamp(run_at))
         for spec in GOLD_TABLES:
-            final = warehouse.path(spec.table)
-            staging = final + "__staging" if cluster else final
-            result.rows[spec.table] = write_gold(spark, frames[spec.table], spec, staging)
+            path = warehouse.path(spec.table)
             if cluster:
-                result.clustered_rows[spec.table] = cluster_table(
-                    spark, staging, final, spec, rows=result.rows[spec.table]
-                )
+                result.rows[spec.table] = write_clustered(spark, frames[spec.table], spec, path)
+                result.clustered_rows[spec.table] = result.rows[spec.table]
+            else:
+                result.rows[spec.table] = write_gold(spark, frames[spec.table], spec, path)
             register_layer(spark, warehouse, spec.table)
     finally:
         cube.unpersist()
