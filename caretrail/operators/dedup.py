@@ -76,6 +76,12 @@ def clean_records(bronze: DataFrame, policy: Sequence[MaskRule] = DEFAULT_POLICY
     )
 
 
+def project_silver(stays: DataFrame) -> DataFrame:
+    """The silver columns in their stored order: the hashed id replaces the raw one under
+    the same name, and lineage helpers (file, line, landing time, rank) are left out."""
+    return stays.select(*SILVER_COLUMNS)
+
+
 def build_silver(
     bronze: DataFrame,
     policy: Sequence[MaskRule] = DEFAULT_POLICY,
@@ -89,4 +95,4 @@ def build_silver(
     """
     cleaned = clean_records(bronze, policy)
     latest = keep_latest(cleaned, STAY_KEY, order_by)
-    return stamp_clean(latest, at).select(*SILVER_COLUMNS)
+    return project_silver(stamp_clean(latest, at))

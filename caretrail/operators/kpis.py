@@ -19,7 +19,7 @@ def flagged() -> Column:
     return F.col("readmission_flag") == F.lit("Y")
 
 
-def stay_count() -> Column:
+def count_admissions() -> Column:
     return F.count(F.lit(1))
 
 
@@ -33,7 +33,7 @@ def distinct_diagnoses() -> Column:
     return F.count_distinct("diagnosis_code")
 
 
-def flagged_count() -> Column:
+def count_flagged() -> Column:
     return F.count_if(flagged())
 
 
@@ -43,6 +43,18 @@ def calendar_parts(df: DataFrame, date_col: str = "admission_date") -> DataFrame
     )
 
 
+def previous_period(
+    df: DataFrame, value: str, keys: list[str], order_by: list[str], name: str = "prev_admissions"
+) -> DataFrame:
+    """Adds ``name``: ``value`` of the previous row of the same ``keys`` in ``order_by`` order.
+
+    Run over aggregated periods, the previous row is the previous period *with
+    data*; NULL on a group's first period.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order_by)
+    return df.withColumn(name, F.lag(value, 1).over(w))
+
+
 def admission_trends(silver: DataFrame, at: Instant = None) -> DataFrame:
     """Monthly admissions, mean stay and distinct diagnoses per hospital and department.
 
@@ -53,13 +65,15 @@ def admission_trends(silver: DataFrame, at: Instant = None) -> DataFrame:
         calendar_parts(silver)
         .groupBy("hospital_id", "department", "admission_year", "admission_month")
         .agg(
-            stay_count().alias("total_admissions"),
+            count_admissions().alias("total_admissions"),
             mean_stay().alias("avg_length_of_stay"),
             distinct_diagnoses().alias("unique_diagnoses"),
         )
     )
-    w = Window.partitionBy("hospital_id", "department").orderBy("admission_year", "admission_month")
-    with_prev = monthly.withColumn("prev_month_admissions", F.lag("total_admissions", 1).over(w))
+    with_prev = previous_period(
+        monthly, "total_admissions", ["hospital_id", "department"], ["admission_year", "admission_month"],
+        "prev_month_admissions",
+    )
     return stamp_kpi(
         with_prev.withColumn(
             "mom_growth_pct", growth_pct("total_admissions", "prev_month_admissions")
@@ -72,15 +86,15 @@ def readmission_rates(silver: DataFrame, at: Instant = None, ordered: bool = Tru
     """Share of stays flagged as readmissions per hospital and department, with a risk band."""
     rates = (
         silver.groupBy("hospital_id", "department")
-        .agg(stay_count().alias("total_patients"), flagged_count().alias("readmitted_patients"))
+        .agg(count_admissions().alias("total_patients"), count_flagged().alias("readmitted_patients"))
         .withColumn("readmission_rate_pct", rate_pct("readmitted_patients", "total_patients"))
         .withColumn("risk_category", risk_band("readmission_rate_pct"))
     )
     out = stamp_kpi(rates, at).select(*RATES_COLUMNS)
-    return order_rates(out) if ordered else out
+    return sort_by_rate(out) if ordered else out
 
 
-def order_rates(rates: DataFrame) -> DataFrame:
+def sort_by_rate(rates: DataFrame) -> DataFrame:
     """Highest rate first; ties by hospital and department, NULLs first."""
     return rates.orderBy(
         F.col("readmission_rate_pct").desc_nulls_last(),
@@ -94,18 +108,18 @@ def treatment_outcomes(silver: DataFrame, at: Instant = None, ordered: bool = Tr
     outcomes = (
         silver.groupBy("diagnosis_code", "diagnosis_desc", "department")
         .agg(
-            stay_count().alias("total_cases"),
+            count_admissions().alias("total_cases"),
             mean_stay().alias("avg_los_days"),
-            flagged_count().alias("readmissions"),
+            count_flagged().alias("readmissions"),
         )
         .withColumn("outcome_score", outcome_score("readmissions", "total_cases"))
         .withColumn("outcome_category", outcome_band("outcome_score"))
     )
     out = stamp_kpi(outcomes, at).select(*OUTCOMES_COLUMNS)
-    return order_outcomes(out) if ordered else out
+    return sort_by_cases(out) if ordered else out
 
 
-def order_outcomes(outcomes: DataFrame) -> DataFrame:
+def sort_by_cases(outcomes: DataFrame) -> DataFrame:
     """Most cases first; ties by code, description and department, NULLs first."""
     return outcomes.orderBy(
         F.col("total_cases").desc_nulls_last(),
@@ -153,7 +167,7 @@ def trends_by_grain(silver: DataFrame, grain: str = "month", fill_gaps: bool = F
         silver.withColumn("period_start", period_start(grain))
         .groupBy(*keys, "period_start")
         .agg(
-            stay_count().alias("total_admissions"),
+            count_admissions().alias("total_admissions"),
             mean_stay().alias("avg_length_of_stay"),
             distinct_diagnoses().alias("unique_diagnoses"),
         )
@@ -162,9 +176,8 @@ def trends_by_grain(silver: DataFrame, grain: str = "month", fill_gaps: bool = F
         if grain != "month":
             raise ValueError("gap filling is defined for monthly periods")
         periods = _fill_months(periods, keys)
-    w = Window.partitionBy(*keys).orderBy("period_start")
     return (
-        periods.withColumn("prev_admissions", F.lag("total_admissions", 1).over(w))
+        previous_period(periods, "total_admissions", keys, ["period_start"])
         .withColumn("growth_pct", growth_pct("total_admissions", "prev_admissions"))
         .select(*TREND_GRAIN_COLUMNS)
     )
@@ -209,9 +222,9 @@ def outcomes_by_category(silver: DataFrame) -> DataFrame:
         silver.withColumn("diagnosis_category", diagnosis_category())
         .groupBy("diagnosis_category", "department")
         .agg(
-            stay_count().alias("total_cases"),
+            count_admissions().alias("total_cases"),
             mean_stay().alias("avg_los_days"),
-            flagged_count().alias("readmissions"),
+            count_flagged().alias("readmissions"),
         )
         .withColumn("outcome_score", outcome_score("readmissions", "total_cases"))
         .withColumn("outcome_category", outcome_band("outcome_score"))
@@ -241,8 +254,8 @@ def readmission_rates_rollup(silver: DataFrame) -> DataFrame:
     return (
         silver.rollup("hospital_id", "department")
         .agg(
-            stay_count().alias("total_patients"),
-            flagged_count().alias("readmitted_patients"),
+            count_admissions().alias("total_patients"),
+            count_flagged().alias("readmitted_patients"),
             F.grouping_id().alias("_gid"),
         )
         .withColumn("level", level)
@@ -274,10 +287,10 @@ def kpi_cube(silver: DataFrame) -> DataFrame:
             "diagnosis_code", "diagnosis_desc",
         )
         .agg(
-            stay_count().alias("n"),
+            count_admissions().alias("n"),
             F.sum(F.col("length_of_stay_days").cast("double")).alias("los_sum"),
             F.count("length_of_stay_days").alias("los_n"),
-            flagged_count().alias("flagged"),
+            count_flagged().alias("flagged"),
         )
     )
 
@@ -293,11 +306,11 @@ def gold_from_cube(cube: DataFrame, at: Instant = None) -> dict[str, DataFrame]:
         _cube_mean().alias("avg_length_of_stay"),
         F.count_distinct("diagnosis_code").alias("unique_diagnoses"),
     )
-    w = Window.partitionBy("hospital_id", "department").orderBy("admission_year", "admission_month")
     trends = stamp_kpi(
-        monthly.withColumn("prev_month_admissions", F.lag("total_admissions", 1).over(w)).withColumn(
-            "mom_growth_pct", growth_pct("total_admissions", "prev_month_admissions")
-        ),
+        previous_period(
+            monthly, "total_admissions", ["hospital_id", "department"], ["admission_year", "admission_month"],
+            "prev_month_admissions",
+        ).withColumn("mom_growth_pct", growth_pct("total_admissions", "prev_month_admissions")),
         at,
     ).select(*TRENDS_COLUMNS)
     rates = stamp_kpi(

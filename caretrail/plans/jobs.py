@@ -84,7 +84,7 @@ def readmission_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = _one_gold(
         spark, tables_dir, RATES_TABLE, lambda s, at: kpis.readmission_rates(s, at, ordered=False)
     )
-    return kpis.order_rates(stored)
+    return kpis.sort_by_rate(stored)
 
 
 def treatment_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def treatment_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = _one_gold(
         spark, tables_dir, OUTCOMES_TABLE, lambda s, at: kpis.treatment_outcomes(s, at, ordered=False)
     )
-    return kpis.order_outcomes(stored)
+    return kpis.sort_by_cases(stored)
 
 
 def _gold_summary(spark: SparkSession, rows: dict[str, int], at: dt.datetime) -> DataFrame:

@@ -38,7 +38,10 @@ def _latest_stored(spark: SparkSession, state_dir: str, keys: DataFrame, batch_i
     if not _exists(spark, state_dir):
         return None
     state = spark.read.parquet(state_dir).where(F.col("batch_id") != batch_id)
-    touched = state.join(keys, list(keys.columns), "left_semi")
+    # Joining on the bucket (the log's partition column) lets dynamic partition
+    # pruning skip the buckets no key of this batch falls in.
+    keyed = keys.withColumn("bucket", _bucket())
+    touched = state.join(keyed, ["bucket", *keys.columns], "left_semi")
     return touched.groupBy(*STAY_KEY).agg(F.max_by(F.struct(*cols), "ord").alias("_cur")).select(
         *STAY_KEY, *[F.col(f"_cur.{c}").alias(f"cur_{c}") for c in cols]
     )
@@ -195,7 +198,7 @@ def readmission_alerts_stream(
         patients = winners.select("patient_id").distinct()
         history = (
             spark.read.parquet(state_dir)
-            .join(patients, "patient_id", "left_semi")
+            .join(patients.withColumn("bucket", _bucket()), ["bucket", "patient_id"], "left_semi")
             .groupBy(*STAY_KEY)
             .agg(F.max_by(F.struct(*cols), "ord").alias("_v"))
             .select(*STAY_KEY, *[F.col(f"_v.{c}").alias(c) for c in cols])
