@@ -35,7 +35,7 @@ from caretrail.plans.layers import (
     read_layer,
     refresh_gold,
     register_layer,
-    write_gold,
+    write_clustered,
 )
 from caretrail.schema import BRONZE_COLUMNS, SILVER_COLUMNS, bronze_schema, silver_schema
 from caretrail.sources.storage import Warehouse, append_table, overwrite_table, read_table, register_table
@@ -66,10 +66,14 @@ def clean_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _one_gold(spark: SparkSession, tables_dir: str, table: str, frame_fn) -> DataFrame:
+    """Compute one gold table from the stays and store it in its clustered layout."""
     warehouse = Warehouse.fresh(spark, _short(table))
     at = utc_timestamp(now_utc())
-    frame = frame_fn(inputs.stays(spark, tables_dir), at)
-    write_gold(spark, frame, SPEC[table], warehouse.path(table))
+    frame = frame_fn(inputs.stays(spark, tables_dir), at).persist()
+    try:
+        write_clustered(spark, frame, SPEC[table], warehouse.path(table))
+    finally:
+        frame.unpersist()
     register_layer(spark, warehouse, table)
     return read_layer(spark, warehouse, table)
 
