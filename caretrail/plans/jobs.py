@@ -375,3 +375,35 @@ WITH {inputs.PARSED_FEED_SQL}
 SELECT patient_id, admission_date, hospital_id, source_file, line_no,
        CASE WHEN landed_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00' THEN 'CSV' END AS intake_channel
 FROM parsed"""
+
+# Run stamps (ingestion time, gold time, log time, run id) are given as NULL; tests
+# compare the remaining columns.
+INGEST_ADMISSION_CSV_SQL = f"""
+WITH {inputs.PARSED_FEED_SQL}
+SELECT {", ".join(c for c in BRONZE_COLUMNS if c not in ("ingestion_timestamp", "source_file", "line_no", "layer", "data_source"))},
+       CAST(NULL AS TIMESTAMP) AS ingestion_timestamp, source_file, line_no, 'bronze' AS layer, 'EHR_SYSTEM' AS data_source
+FROM parsed"""
+
+REFRESH_GOLD_KPIS_SQL = f"""
+WITH {_S}, {_MONTHLY_SQL}, {_RATES_SQL}, {_OUTCOMES_SQL}
+SELECT 'admission_trends' AS table_name, count(*) AS row_count, CAST(NULL AS TIMESTAMP) AS gold_timestamp FROM monthly
+UNION ALL SELECT 'readmission_rates', count(*), NULL FROM rates
+UNION ALL SELECT 'treatment_outcomes', count(*), NULL FROM outcomes"""
+
+AUDIT_LOG_SQL = f"""
+WITH {_S}, {_MONTHLY_SQL}, {_RATES_SQL}, {_OUTCOMES_SQL},
+n AS (
+  SELECT (SELECT count(*) FROM admission_feed) AS feed, (SELECT count(*) FROM complete) AS complete,
+         (SELECT count(*) FROM stays) AS silver, (SELECT count(*) FROM monthly) AS trends,
+         (SELECT count(*) FROM rates) AS rates, (SELECT count(*) FROM outcomes) AS outcomes,
+         (SELECT list(column_name ORDER BY column_name) FROM mask_policy) AS masked
+)
+SELECT NULL AS run_id, step, rows_in, rows_out, masked_columns, CAST(NULL AS TIMESTAMP) AS logged_at FROM (
+  SELECT 'ingest' AS step, feed AS rows_in, feed AS rows_out, CAST([] AS VARCHAR[]) AS masked_columns FROM n
+  UNION ALL SELECT 'drop_incomplete', feed, complete, [] FROM n
+  UNION ALL SELECT 'normalize', complete, complete, [] FROM n
+  UNION ALL SELECT 'mask', complete, complete, masked FROM n
+  UNION ALL SELECT 'deduplicate', complete, silver, [] FROM n
+  UNION ALL SELECT 'admission_trends', silver, trends, [] FROM n
+  UNION ALL SELECT 'readmission_rates', silver, rates, [] FROM n
+  UNION ALL SELECT 'treatment_outcomes', silver, outcomes, [] FROM n)"""

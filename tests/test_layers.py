@@ -74,3 +74,35 @@ def test_dedup_plan_limits_before_shuffle(spark, small_dir):
     plan = inputs.stays(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+STAMPED = [
+    (jobs.ingest_admission_csv, jobs.INGEST_ADMISSION_CSV_SQL, ("ingestion_timestamp",)),
+    (jobs.refresh_gold_kpis, jobs.REFRESH_GOLD_KPIS_SQL, ("gold_timestamp",)),
+    (jobs.audit_log, jobs.AUDIT_LOG_SQL, ("run_id", "logged_at")),
+]
+
+
+@pytest.mark.parametrize("job,sql,drop", STAMPED, ids=[c[0].__name__ for c in STAMPED])
+def test_stamped_jobs_match_reference_sql(spark, odd_dir, job, sql, drop):
+    assert assert_same(job(spark, odd_dir), duck(odd_dir), sql, drop) > 0
+
+
+def test_one_run_time_for_all_gold_tables(spark, small_dir):
+    rows = jobs.refresh_gold_kpis(spark, small_dir).collect()
+    assert len({r.gold_timestamp for r in rows}) == 1
+
+
+def test_salted_pseudonyms_for_every_id(spark, small_dir):
+    import hashlib
+    import hmac
+
+    from caretrail.plans import records
+
+    ids = [r.patient_id for r in inputs.feed(spark, small_dir).where("patient_id IS NOT NULL").collect()]
+    want = {}
+    for i in ids:
+        key = hashlib.sha256(i.encode()).hexdigest()
+        want.setdefault(key, [hmac.new(b"demo-salt", i.encode(), hashlib.sha256).hexdigest(), 0])[1] += 1
+    got = {r.id_hash_unsalted: [r.pseudonym, r.rows] for r in records.pseudonymize_with_salt(spark, small_dir).collect()}
+    assert got == want
