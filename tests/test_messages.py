@@ -47,3 +47,37 @@ def test_cut_message_gives_nulls(spark):
     row = extract_hl7(df).first()
     assert row.control_id == "77" and row.hospital_id == "H9"
     assert row.patient_id is None and row.admission_date is None and row.diagnosis_code is None
+
+
+def test_line_feeds_repetitions_and_second_diagnosis(spark):
+    # Made-up message: line feeds between segments, a repeated phone field, two DG1 segments.
+    msg = "\n".join(
+        [
+            "MSH|^~\\&|EHR|H7|||20240105120000||ADT^A01|42|P|2.5",
+            "PID|1||P9~P8^^^H7||Doe^Jo||1980013|M|||||555-1~555-2^^^j@x.org",
+            "PV1|1|I|||||D1^Dr B|||ward 7|||N" + "|" * 31 + "2024010512",
+            "DG1|1||K35.8^Appendicitis^I10",
+            "DG1|2||Z99.1^Other^I10",
+        ]
+    )
+    row = extract_hl7(spark.createDataFrame([(msg,)], "message string")).first()
+    assert row.patient_id == "P9" and row.contact_number == "555-1" and row.email is None
+    assert row.date_of_birth is None  # seven digits are not a date
+    assert str(row.admission_date) == "2024-01-05" and row.discharge_date is None
+    assert (row.diagnosis_code, row.diagnosis_desc) == ("K35.8", "Appendicitis")
+    assert row.readmission_flag == "N" and row.department == "ward 7"
+
+
+def test_missing_diagnosis_and_bad_admit_time(spark):
+    # Made-up message without DG1 and with an impossible admit date.
+    msg = "\r\n".join(
+        [
+            "MSH|^~\\&|EHR|H8|||20240105||ADT^A08|43|P|2.5",
+            "PID|1||P5||Roe^Al||19991231|F",
+            "PV1|1|I|||||||||||" + "|" * 31 + "202402301200|",
+        ]
+    )
+    row = extract_hl7(spark.createDataFrame([(msg,)], "message string")).first()
+    assert row.diagnosis_code is None and row.diagnosis_desc is None
+    assert row.admission_date is None and str(row.date_of_birth) == "1999-12-31"
+    assert row.message_type == "ADT^A08" and row.readmission_flag is None
