@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from caretrail.functions.masks import keyed_hash, mask_constant, mask_digits, mask_hash, mask_null
 from caretrail.schema import RAW_FIELDS

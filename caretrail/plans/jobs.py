@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from caretrail.functions.dates import utc_timestamp
 from caretrail.operators import kpis
-from caretrail.operators.clustering import zorder_cluster
 from caretrail.operators.dedup import feed_to_bronze
 from caretrail.operators.masking import masked_columns
 from caretrail.plans import inputs

@@ -5,12 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from caretrail.functions.dates import parse_calendar_date, utc_timestamp
 from caretrail.operators import audits, census, kpis, profiles, quality, readmission
 from caretrail.operators.cleaning import drop_incomplete
-from caretrail.operators.masking import DEFAULT_POLICY
 from caretrail.plans import inputs
 from caretrail.plans.records import parsed_records
 from caretrail.schema import RAW_FIELDS

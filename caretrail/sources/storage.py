@@ -59,10 +59,38 @@ def _norm(path: str) -> str:
     return path.rstrip("/")
 
 
+def _root_paths(df: DataFrame) -> list[str] | None:
+    """Root folders of the file relations ``df`` scans, from its analyzed plan.
+
+    One entry per relation rather than per file, so the check stays cheap on a
+    table of a million files. Returns None when the plan cannot be inspected.
+    """
+    try:
+        leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+        roots = []
+        it = leaves.iterator()
+        while it.hasNext():
+            leaf = it.next()
+            if leaf.getClass().getSimpleName() != "LogicalRelation":
+                continue
+            relation = leaf.relation()
+            if relation.getClass().getSimpleName() != "HadoopFsRelation":
+                continue
+            paths = relation.location().rootPaths().iterator()
+            while paths.hasNext():
+                roots.append(paths.next().toString())
+        return roots
+    except Exception:
+        return None
+
+
 def reads_from(df: DataFrame, path: str) -> bool:
-    """True when any input file of ``df`` lies under ``path``."""
+    """True when ``df`` scans files at or under ``path`` (or ``path`` lies under one of its roots)."""
     target = _norm(path) + "/"
-    return any(_norm(f).startswith(target) for f in df.inputFiles())
+    roots = _root_paths(df)
+    if roots is None:
+        return any(_norm(f).startswith(target) for f in df.inputFiles())
+    return any((_norm(r) + "/").startswith(target) or target.startswith(_norm(r) + "/") for r in roots)
 
 
 def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
