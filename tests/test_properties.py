@@ -32,13 +32,14 @@ versions = st.lists(
 )
 
 
-def _frame(spark, rows):
-    data = []
+def _copies(rows):
+    """A (file, line) names one landed line: its repeats become exact copies."""
     seen = {}
-    for pid, day, hour, file, line, value in rows:
-        # A (file, line) names one landed line: repeats of it are exact copies.
-        value = seen.setdefault((file, line, pid, day, hour), value)
-        data.append((pid, dt.date(2024, 1, day), dt.datetime(2024, 2, 1, hour), file, line, value))
+    return [(p, d, h, f, n, seen.setdefault((f, n, p, d, h), v)) for p, d, h, f, n, v in rows]
+
+
+def _frame(spark, rows):
+    data = [(p, dt.date(2024, 1, d), dt.datetime(2024, 2, 1, h), f, n, v) for p, d, h, f, n, v in rows]
     return spark.createDataFrame(
         data, "patient_id string, admission_date date, landed_at timestamp, source_file string, line_no int, v string"
     )
@@ -51,6 +52,7 @@ def _rows(df):
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=versions)
 def test_keep_latest_is_order_free_and_idempotent(spark, rows):
+    rows = _copies(rows)
     df = _frame(spark, rows)
     once = keep_latest(df, ["patient_id", "admission_date"], latest_first(*ORDER))
     reordered = keep_latest(
