@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.dates import utc_date, utc_timestamp
 from caretrail.operators.masking import MaskRule
-from caretrail.sources.hl7 import field, has_segment, segment, split_segments
+from caretrail.sources.hl7 import field, has_segment, segment
 
 
 def hl7_profile(messages: DataFrame) -> DataFrame:
@@ -21,17 +21,15 @@ def hl7_profile(messages: DataFrame) -> DataFrame:
     id in one task), the earliest copy of each id is found by aggregation and
     counted against the day it fell on; re-sends are the remaining rows.
     """
-    segs = messages.select(
-        "control_id", "received_at", "sending_facility", split_segments(F.col("message")).alias("_segs")
-    )
-    typed = segs.select(
+    message = F.col("message")
+    typed = messages.select(
         "control_id",
         "received_at",
         "sending_facility",
         utc_date("received_at").alias("received_date"),
-        field(segment(F.col("_segs"), "MSH"), 9, header=True).alias("_type"),
-        has_segment(F.col("_segs"), "PV1").alias("_pv1"),
-        has_segment(F.col("_segs"), "DG1").alias("_dg1"),
+        field(segment(message, "MSH"), 9, header=True).alias("_type"),
+        has_segment(message, "PV1").alias("_pv1"),
+        has_segment(message, "DG1").alias("_dg1"),
     )
     per_day = typed.groupBy("sending_facility", "received_date").agg(
         F.count(F.lit(1)).alias("messages"),
