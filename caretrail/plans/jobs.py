@@ -99,8 +99,10 @@ def treatment_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _gold_summary(spark: SparkSession, rows: dict[str, int], at: dt.datetime) -> DataFrame:
-    data = [(_short(t), int(n), at) for t, n in rows.items()]
-    return spark.createDataFrame(data, "table_name string, row_count bigint, gold_timestamp timestamp")
+    """One row per gold table with its written row count and the run's (UTC) time."""
+    data = [(_short(t), int(n)) for t, n in rows.items()]
+    summary = spark.createDataFrame(data, "table_name string, row_count bigint")
+    return summary.withColumn("gold_timestamp", utc_timestamp(at))
 
 
 def refresh_gold_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
