@@ -647,3 +647,26 @@ SELECT source_file, line_no, {", ".join(RAW_FIELDS)},
                     CASE WHEN r7 THEN 'unknown_flag' END, CASE WHEN r8 THEN 'duplicate_key' END],
                    lambda x: x IS NOT NULL) AS failed_rules
 FROM r WHERE r1 OR r2 OR r3 OR r4 OR r5 OR r6"""
+
+
+def transfer_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Episodes of care linking a patient's transfers and overlapping stays across hospitals."""
+    return readmission.transfer_episodes(inputs.stays(spark, tables_dir))
+
+
+TRANSFER_EPISODES_SQL = f"""
+WITH {_S},
+r AS (
+  SELECT patient_id, admission_date, discharge_date, hospital_id,
+         max(coalesce(discharge_date, admission_date)) OVER (
+           PARTITION BY patient_id ORDER BY admission_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM stays
+),
+e AS (
+  SELECT *, CAST(sum(CASE WHEN reach IS NULL OR admission_date > reach THEN 1 ELSE 0 END) OVER (
+           PARTITION BY patient_id ORDER BY admission_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS episode_no
+  FROM r
+)
+SELECT patient_id, episode_no, min(admission_date) AS first_admission, max(discharge_date) AS last_discharge,
+       count(*) AS stays, count(DISTINCT hospital_id) AS hospitals
+FROM e GROUP BY patient_id, episode_no"""

@@ -38,6 +38,7 @@ CASES = [
     ("hl7_feed_profile", reports.HL7_FEED_PROFILE_SQL),
     ("masking_verification", reports.MASKING_VERIFICATION_SQL),
     ("quarantine_rows", reports.QUARANTINE_ROWS_SQL),
+    ("transfer_episodes", reports.TRANSFER_EPISODES_SQL),
 ]
 
 
