@@ -16,8 +16,14 @@ from caretrail.functions._col import as_column
 _SHA256_BLOCK = 64
 
 
-def mask_hash(c: Column | str) -> Column:
-    """Unsalted SHA-256 of the UTF-8 text as 64 lower-case hex characters; NULL stays NULL."""
+def mask_hash(c: Column | str, salt: str | None = None) -> Column:
+    """SHA-256 of the UTF-8 text as 64 lower-case hex characters; NULL stays NULL.
+
+    Unsalted by default (equal ids stay equal across runs and tables); with
+    ``salt`` it is the keyed :func:`keyed_hash`.
+    """
+    if salt:
+        return keyed_hash(c, salt)
     return F.sha2(as_column(c), 256)
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from caretrail.functions.masks import keyed_hash, mask_constant, mask_digits, mask_hash, mask_null
+from caretrail.functions.masks import mask_constant, mask_digits, mask_hash, mask_null
 from caretrail.schema import RAW_FIELDS
 
 MASK_KINDS = ("HASH", "CONSTANT", "NULL", "DIGITS")
@@ -65,7 +65,7 @@ def read_mask_policy(spark, path: str) -> tuple[MaskRule, ...]:
 
 def mask_expression(rule: MaskRule, df: DataFrame, salt: str | None = None) -> Column:
     if rule.kind == "HASH":
-        return keyed_hash(rule.column, salt) if salt else mask_hash(rule.column)
+        return mask_hash(rule.column, salt)
     if rule.kind == "CONSTANT":
         return mask_constant(rule.arg)
     if rule.kind == "NULL":

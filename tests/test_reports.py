@@ -90,3 +90,18 @@ def test_linkage_matches_union_find(spark, odd_dir):
     expected = {n: (min(ms), len(ms)) for ms in members.values() for n in ms}
     got = {r.patient_id: (r.cluster_id, r.cluster_size) for r in reports.patient_record_linkage(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_custom_quality_rule(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from caretrail.operators import quality
+    from caretrail.plans import inputs
+
+    rules = quality.row_rules()
+    rules["admitted_after_2024"] = F.coalesce(F.col("_admission_date_parsed") > F.lit("2024-12-31").cast("date"), F.lit(False))
+    report = {r.rule: r.violations for r in quality.quality_report(inputs.feed(spark, small_dir), rules).collect()}
+    parsed = quality.with_parsed_dates(inputs.feed(spark, small_dir))
+    expected = parsed.where(F.col("_admission_date_parsed") > F.lit("2024-12-31").cast("date")).count()
+    assert list(report)[-2:] == ["admitted_after_2024", "duplicate_key"]
+    assert report["admitted_after_2024"] == expected
