@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caretrail.schema import FEED_LINEAGE, RAW_FIELDS, REQUIRED_COLUMNS, raw_text_schema
 
@@ -51,26 +52,38 @@ def require_rows(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_landed_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def read_landed_csv(
+    spark: SparkSession, path: str | Sequence[str], keep_malformed: bool = False
+) -> DataFrame:
     """Headered CSV files bound by name to the fifteen text fields.
 
     The header of every file is checked against the fixed schema
     (``enforceSchema=false``), so a file with swapped or missing names fails the
     read instead of shifting values into the wrong column. Values keep their
     text exactly: no trimming, no NULL spellings other than the empty field.
+
+    With ``keep_malformed`` a line with too few or too many fields keeps its raw
+    text in ``malformed_line`` (NULL for well-formed lines), so it can be
+    quarantined rather than silently padded or cut.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return (
-        spark.read.schema(raw_text_schema())
+    schema = raw_text_schema()
+    if keep_malformed:
+        schema = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
+    reader = (
+        spark.read.schema(schema)
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
-        .csv(paths)
-        .withColumn("source_file", F.col("_metadata.file_path"))
     )
-
+    if keep_malformed:
+        reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
+    df = reader.csv(paths).withColumn("source_file", F.col("_metadata.file_path"))
+    if keep_malformed:
+        df = df.withColumnRenamed("_corrupt_record", "malformed_line")
+    return df
 
 
 def landed_headers(spark: SparkSession, path: str) -> DataFrame:

@@ -146,3 +146,17 @@ def test_empty_batch_writes_nothing(spark, tmp_path):
     with pytest.raises(ValueError):
         ingest_admissions(spark, as_landed(read_landed_csv(spark, str(folder)), dt.datetime(2024, 5, 1)), warehouse)
     assert not (tmp_path / "wh").exists()
+
+
+def test_malformed_lines_are_kept_for_quarantine(spark, tmp_path):
+    folder = tmp_path / "malformed"
+    folder.mkdir()
+    # Made-up lines for the test: one short, one with an extra field.
+    short = "P010,Ivy,Test,1980-01-01,F"
+    long = BATCH_1[1] + ",extra"
+    (folder / "x.csv").write_text("\n".join([HEADER, BATCH_1[0], short, long]) + "\n")
+    rows = read_landed_csv(spark, str(folder), keep_malformed=True).collect()
+    marked = {r.malformed_line for r in rows if r.malformed_line is not None}
+    assert marked == {short, long}
+    good = [r for r in rows if r.malformed_line is None]
+    assert len(good) == 1 and good[0].patient_id == "P001"
