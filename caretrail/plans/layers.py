@@ -122,7 +122,7 @@ def ingest_admissions(
     require_rows(landed)
     at = ingested_at if ingested_at is not None else now_utc()
     bronze, obs = _counted(feed_to_bronze(landed, at).select(*BRONZE_COLUMNS), "ingested")
-    append_table(bronze, warehouse.path(BRONZE_TABLE), ["hospital_id"])
+    append_table(bronze, warehouse.path(BRONZE_TABLE), ["hospital_id"], sort_by=["source_file", "line_no"])
     register_layer(spark, warehouse, BRONZE_TABLE)
     return int(obs.get["rows"])
 
@@ -182,7 +182,7 @@ def clean_admissions_job(
     complete and silver row counts observed during the single write.
     """
     silver, obs = silver_plan(bronze, policy, at if at is not None else now_utc(), order_by, observe=True)
-    overwrite_table(silver, warehouse.path(SILVER_TABLE), ["department"])
+    overwrite_table(silver, warehouse.path(SILVER_TABLE), ["department"], sort_by=list(STAY_KEY))
     register_layer(spark, warehouse, SILVER_TABLE)
     return SilverCounts(*(int(obs[k].get["rows"]) for k in ("bronze", "complete", "silver")))
 

@@ -105,11 +105,21 @@ def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def append_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    rebalance: bool = True,
+    sort_by: Sequence[str] = (),
 ) -> None:
-    """Append rows; files already in the table are never touched."""
+    """Append rows; files already in the table are never touched.
+
+    ``sort_by`` orders rows within each written file, so Parquet min/max
+    statistics let readers skip row groups when they look up those keys.
+    """
     if rebalance:
         df = balanced(df, partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -122,17 +132,21 @@ def overwrite_table(
     partition_by: Sequence[str] = (),
     max_records_per_file: int | None = None,
     rebalance: bool = True,
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Replace every row, column and partition at ``path``.
 
     Refuses a target that ``df`` itself reads, since the overwrite would delete
     its own input before reading it. ``rebalance=False`` keeps a layout the
-    caller already arranged (for example a clustered one).
+    caller already arranged (for example a clustered one); ``sort_by`` as in
+    :func:`append_table`.
     """
     if reads_from(df, path):
         raise ValueError(f"refusing to overwrite {path}: it is an input of the data being written")
     if rebalance:
         df = balanced(df, partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
