@@ -27,46 +27,85 @@ PATTERNS = {
     "address": r"(?i)\b(?:you|you're|u)\s+(?:are\s+)?(?:an?\s+|such\s+an?\s+|so\s+)?(?:idiot|moron|stupid|dumb|loser|pathetic|worthless|disgusting|clown|trash|scum)\b",
     "dismissal": r"(?i)\b(?:shut\s+up|go\s+to\s+hell|get\s+lost|drop\s+dead|kill\s+yourself|nobody\s+likes\s+you|i\s+hate\s+you|halt\s+die\s+klappe|ta\s+gueule|cállate)\b",
 }
-#: The last voter: words that mark toxic labelled texts but stand in no lexicon.
+#: The last voter: markers learned from toxic labelled texts, whatever the language.
 VOTERS = (*LEXICONS, *PATTERNS, "learned")
 #: Most labelled rows that words are learned from and the classifier is fitted on.
 LABELLED_ROWS = 20_000
+#: Letters of the stems that bind words into families.
+STEM_SIZES = (4, 5, 6, 7)
 WORD = re.compile(r"[^\W\d_]+")
 
 
-def words_of(text: str) -> set[str]:
-    return set(WORD.findall(text.lower()))
+def markers_of(text: str) -> set[str]:
+    """The different words of a text and, as ``stem*``, the stems that at least two of them extend."""
+    words = set(WORD.findall(text.lower()))
+    markers = set(words)
+    for n in STEM_SIZES:
+        seen: set[str] = set()
+        for word in words:
+            if len(word) > n:
+                stem = word[:n]
+                if stem in seen:
+                    markers.add(stem + "*")
+                else:
+                    seen.add(stem)
+    return markers
 
 
-def learned_words(texts: DataFrame, min_share: float = 0.05, min_odds: float = 20.0) -> list[str]:
-    """Words in at least ``min_share`` of the toxic texts and ``min_odds`` times as often there as in others."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+def toxic_markers(texts: DataFrame, min_share: float = 0.02, min_odds: float = 8.0) -> list[str]:
+    """Markers of at least ``min_share`` of the toxic texts, ``min_odds`` times as often there as in others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for toxic, text in zip(batch.column("toxic"), batch.column("text")):
+                found = list(markers_of(text.as_py()))
+                yield pa.RecordBatch.from_arrays([pa.array([toxic.as_py()] * len(found), pa.int32()), pa.array(found, pa.string())], ["toxic", "marker"])
+
     toxic, clean = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not toxic or not clean:
         return []
-    counts = texts.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
+    found = texts.select(F.col("toxic").cast("int"), "text").mapInArrow(run, "toxic int, marker string")
+    counts = found.groupBy("marker").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
     odds = (F.col("t") / toxic) / ((F.col("c") + 1) / (clean + 1))
-    known = set(" ".join(LEXICONS.values()).split())
-    # at most (words per text) / min_share words can pass, whatever the corpus
-    return sorted(r.word for r in counts.where((F.col("t") >= max(5, min_share * toxic)) & (odds >= min_odds)).select("word").collect() if r.word not in known)
+    # at most (markers per text) / min_share markers can pass, whatever the corpus
+    return [r.marker for r in counts.where((F.col("t") >= max(5, min_share * toxic)) & (odds >= min_odds)).select("marker").orderBy("marker").collect()]
+
 
+def fewest_markers(markers: list[str], hits: list[list[int]], toxic: list[int], min_new: int = 5) -> list[str]:
+    """The markers that explain the toxic texts, each chosen for covering the most that no earlier one covers.
 
-def vote_on(documents: DataFrame, terms: list[str], *keep: str | Column) -> DataFrame:
-    """``keep``, ``hits`` (indexes of the terms that occur) and ``votes`` (bit mask over ``VOTERS``) of every row."""
-    index = {t: i for i, t in enumerate(terms)}
+    ``hits`` has the indexes of the markers in each text. Words that merely recur in copies of
+    one toxic text are left out this way, since a marker of more texts covers them.
+    """
+    holds = np.zeros((len(markers), len(hits)), bool)
+    for text, found in enumerate(hits):
+        holds[found, text] = True
+    is_toxic = np.array(toxic, bool)
+    false = holds[:, ~is_toxic].sum(1)
+    open_, chosen = is_toxic.copy(), []
+    while len(markers) and (gain := holds[:, open_].sum(1) - false).max() >= min_new:
+        best = int(gain.argmax())
+        chosen.append(markers[best])
+        open_ &= ~holds[best]
+    return chosen
+
+
+def vote_on(documents: DataFrame, terms: list[str], markers: list[str], *keep: str | Column) -> DataFrame:
+    """``keep``, ``hits`` (indexes of terms, markers and patterns that occur) and ``votes`` (bit mask over ``VOTERS``)."""
+    index = {t: i for i, t in reversed(list(enumerate([*terms, *markers])))}
     voter = {w: i for i, name in enumerate(LEXICONS) for w in LEXICONS[name].split()}
-    bits = [1 << voter.get(t, len(VOTERS) - 1) for t in terms]
-    known = frozenset(terms)
+    bits = [1 << voter[t] for t in terms] + [1 << len(VOTERS) - 1] * len(markers)
+    known = index.keys()
     rows = documents.select(*keep, "text")
     names = [c for c in rows.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns = [(len(terms) + i, 1 << (len(LEXICONS) + i), re.compile(p)) for i, p in enumerate(PATTERNS.values())]
+        patterns = [(len(bits) + i, 1 << (len(LEXICONS) + i), re.compile(p)) for i, p in enumerate(PATTERNS.values())]
         for batch in batches:
             hits, votes = [], []
             for value in batch.column("text"):
                 text = value.as_py() or ""
-                found = sorted(index[w] for w in known & words_of(text))
+                found = sorted(index[m] for m in known & markers_of(text))
                 mask = 0
                 for i in found:
                     mask |= bits[i]
@@ -88,7 +127,8 @@ def label_model(counts: dict[tuple[int, int | None], int], rounds: int = 25) ->
     """Probability that a text is toxic, for every pair of votes and given label (None if unlabelled).
 
     ``counts`` has the number of texts of every such pair. Each voter fires at one rate on toxic
-    texts and at another on the rest, and so does the label, which may be wrong too. The
+    texts and at another on the rest, and so does the label, which may be wrong too. A voter
+    that does not fire abstains; only that all do is evidence of its own. The
     rates are fitted to all texts by expectation maximisation. Voters that still agree
     within a class share their errors; the evidence of voters that say the same is
     divided by how much they are correlated.
@@ -97,8 +137,9 @@ def label_model(counts: dict[tuple[int, int | None], int], rounds: int = 25) ->
     n = np.array([counts[x] for x in states], float)
     fires = np.array([[mask >> v & 1 for v in range(len(VOTERS))] for mask, _ in states], float)
     label = np.array([0.5 if y is None else y for _, y in states], float)
+    silent = ~fires.any(1)
     given = np.array([y is not None for _, y in states])
-    toxic = np.where(fires.any(1), 0.6, 0.05) + np.where(given, (label - 0.5) * 0.1, 0)
+    toxic = np.where(silent, 0.05, 0.6) + np.where(given, (label - 0.5) * 0.1, 0)
     for _ in range(rounds):
         classes = n * (1 - toxic), n * toxic
         rates = [(fires.T @ w + start) / (w.sum() + 1) for w, start in zip(classes, (0.001, 0.1))]
@@ -110,9 +151,9 @@ def label_model(counts: dict[tuple[int, int | None], int], rounds: int = 25) ->
         np.fill_diagonal(shared, 0)
         shared = shared.clip(0, 1)
         fired = fires * np.log(rates[1] / rates[0]) / (1 + fires @ shared)
-        silent = (1 - fires) * np.log((1 - rates[1]) / (1 - rates[0])) / (1 + (1 - fires) @ shared)
+        mute = [(w[silent].sum() + start) / (w.sum() + 1) for w, start in zip(classes, (0.95, 0.05))]
         said = np.where(label == 1, math.log(right[1] / right[0]), math.log((1 - right[1]) / (1 - right[0])))
-        odds = math.log((classes[1].sum() + 1) / (classes[0].sum() + 1)) + (fired + silent).sum(1) + given * said
+        odds = math.log((classes[1].sum() + 1) / (classes[0].sum() + 1)) + fired.sum(1) + silent * math.log(mute[1] / mute[0]) + given * said
         toxic = 1 / (1 + np.exp(-odds.clip(-30, 30)))
     return dict(zip(states, toxic.tolist()))
 
@@ -137,7 +178,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int =
     """``doc_id``, ``text_hash`` and ``score`` (0 to 1, higher is more toxic) of every document row.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) of the documents to learn from; ids,
-    sources and languages are never features. Words are learned and the classifier is fitted on up to ``labelled_rows`` labelled
+    sources and languages are never features. Markers are learned and the classifier is fitted on up to ``labelled_rows`` labelled
     documents, chosen by a hash; the label model uses the votes on all documents.
 
     NULL and empty texts score like texts in which nothing occurs. Labels that are NULL or
@@ -148,14 +189,16 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int =
     clear = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).where("toxic = most")
     chosen = clear.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
     sample = documents.select("doc_id", "text").join(chosen, "doc_id").where("text IS NOT NULL").checkpoint()
-    terms = sorted(set(" ".join(LEXICONS.values()).split())) + learned_words(sample)
-    votes = vote_on(documents, terms, "doc_id", F.xxhash64("text").alias("text_hash")).checkpoint()
-    fitted = vote_on(sample, terms, "toxic").collect()  # labelled_rows rows of a few small integers
+    terms, markers = sorted(set(" ".join(LEXICONS.values()).split())), toxic_markers(sample)
+    marked = vote_on(sample, [], markers, "toxic").collect()  # labelled_rows rows of a few small integers, as below
+    markers = fewest_markers(markers, [[i for i in r.hits if i < len(markers)] for r in marked], [r.toxic for r in marked])
+    votes = vote_on(documents, terms, markers, "doc_id", F.xxhash64("text").alias("text_hash")).checkpoint()
+    fitted = vote_on(sample, terms, markers, "toxic").collect()
     counts: Counter = Counter((r.votes, r.toxic) for r in fitted)
     for votes_, n in votes.groupBy("votes").count().collect():  # at most 2 ** len(VOTERS) rows
         counts[votes_, None] = max(n - counts[votes_, 0] - counts[votes_, 1], 0)
     posterior = label_model(counts)
-    size = len(terms) + len(PATTERNS)
+    size = len(terms) + len(markers) + len(PATTERNS)
     if not fitted:  # every pattern stands for the texts that show it
         first = {i: 1 << v for v, name in enumerate(LEXICONS) for i, t in enumerate(terms) if t in LEXICONS[name].split()}
         hits, target = [[], *[[i] for i in first]], np.array([0.0, *[1.0] * len(first)])
