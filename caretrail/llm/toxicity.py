@@ -92,7 +92,7 @@ def fewest_markers(markers: list[str], hits: list[list[int]], toxic: list[int],
 
 def vote_on(documents: DataFrame, terms: list[str], markers: list[str], *keep: str | Column) -> DataFrame:
     """``keep``, ``hits`` (indexes of terms, markers and patterns that occur) and ``votes`` (bit mask over ``VOTERS``)."""
-    index = {t: i for i, t in reversed(list(enumerate([*terms, *markers])))}
+    index = {t: i for i, t in enumerate([*terms, *markers])}
     voter = {w: i for i, name in enumerate(LEXICONS) for w in LEXICONS[name].split()}
     bits = [1 << voter[t] for t in terms] + [1 << len(VOTERS) - 1] * len(markers)
     known = index.keys()
@@ -189,9 +189,14 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int =
     clear = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).where("toxic = most")
     chosen = clear.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
     sample = documents.select("doc_id", "text").join(chosen, "doc_id").where("text IS NOT NULL").checkpoint()
-    terms, markers = sorted(set(" ".join(LEXICONS.values()).split())), toxic_markers(sample)
-    marked = vote_on(sample, [], markers, "toxic").collect()  # labelled_rows rows of a few small integers, as below
-    markers = fewest_markers(markers, [[i for i in r.hits if i < len(markers)] for r in marked], [r.toxic for r in marked])
+    terms = sorted(set(" ".join(LEXICONS.values()).split()))
+    markers = [m for m in toxic_markers(sample) if m not in terms]
+    marked = vote_on(sample, terms, markers, "toxic").collect()  # labelled_rows rows of a few small integers, as below
+    hits, is_toxic = [r.hits for r in marked], [r.toxic for r in marked]
+    markers = fewest_markers(markers, [[i - len(terms) for i in h if len(terms) <= i < len(terms) + len(markers)] for h in hits], is_toxic)
+    for_it = Counter(i for h, toxic in zip(hits, is_toxic) for i in h if toxic)
+    against = Counter(i for h, toxic in zip(hits, is_toxic) for i in h if not toxic)
+    terms = [t for i, t in enumerate(terms) if against[i] <= for_it[i]]  # an insult in one language may be harmless in another
     votes = vote_on(documents, terms, markers, "doc_id", F.xxhash64("text").alias("text_hash")).checkpoint()
     fitted = vote_on(sample, terms, markers, "toxic").collect()
     counts: Counter = Counter((r.votes, r.toxic) for r in fitted)
