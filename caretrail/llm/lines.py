@@ -14,9 +14,10 @@ LG_REGISTERS = 11
 
 
 def line_hash(line: Column) -> Column:
-    """Hash of a line without outer white space; NULL if it has under ``MIN_WORDS`` words."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return F.when(F.regexp_count(bare, F.lit(r"\s+")) >= MIN_WORDS - 1, F.xxhash64(bare))
+    """Hash of a line without outer white space; NULL if spaces part it into fewer than ``MIN_WORDS`` words."""
+    bare = F.btrim(line, F.lit(" \t\r\f\v"))
+    spaces = F.length(bare) - F.length(F.replace(bare, F.lit(" "), F.lit("")))
+    return F.when(spaces >= MIN_WORDS - 1, F.xxhash64(bare))
 
 
 def spread_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
