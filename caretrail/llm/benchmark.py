@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 WINDOW = 5
 #: Share of a question's windows from which on a document counts as leaking it.
 MIN_SHARE = 0.5
+#: Most windows of all questions, about 40 bytes each, that are sent to every executor; more are joined by a shuffle.
+BROADCAST_WINDOWS = 500_000
 #: Units of measure that stand after a number.
 UNITS = "mm|cm|m|km|mg|g|kg|t|ml|l|s|min|h|days?|weeks?|months?|years?|hours?|minutes?|seconds?|miles?|meters?|metres?|feet|inch(?:es)?|pounds?|ounces?|dollars?|euros?|cents?|percent|%|\\$|€"
 
@@ -57,10 +59,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
     are not collected: only those that hit a question leave the join.
     """
     questions = benchmark.where("text IS NOT NULL").groupBy("item_id").agg(F.min("text").alias("text"))
-    wanted = _plain_windows(questions)
+    wanted = _plain_windows(questions).checkpoint()
     totals = wanted.groupBy("item_id").agg(F.count("window").alias("total"))
     keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    hits = windows(keyed, "doc_id", "text_hash").join(wanted, "window")
+    small = wanted.count() <= BROADCAST_WINDOWS
+    hits = windows(keyed, "doc_id", "text_hash").join(F.broadcast(wanted) if small else wanted, "window")
     aligned = hits.groupBy("doc_id", "text_hash", "item_id", (F.col("pos") - F.col("item_pos")).alias("shift")).agg(
         F.collect_set("item_pos").alias("at")
     )
