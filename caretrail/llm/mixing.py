@@ -80,8 +80,8 @@ def fair_queue(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share
     pieces = pieces.select("source_no", "piece", F.coalesce(ahead, F.lit(0)).alias("ahead"))
     within = W.partitionBy("source_no", "piece").orderBy("order", "doc_id", "text_hash").rowsBetween(W.unboundedPreceding, 0)
     placed = queued.join(pieces, ["source_no", "piece"]).withColumns({
-        "finish": (F.col("ahead") + F.sum("words").over(within)) / F.col("target"),
-        "lap": F.col("source_size") / F.col("target"),
+        "finish": F.try_divide(F.col("ahead") + F.sum("words").over(within), F.col("target")),
+        "lap": F.try_divide("source_size", "target"),
     }).checkpoint()
     cut_finish, cut_order = _cut(placed, repeats)
     copies = sum(F.when(_before(k, cut_finish, cut_order), 1).otherwise(0) for k in range(repeats))

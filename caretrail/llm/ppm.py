@@ -16,7 +16,7 @@ ORDER, LEAST = 5, 2
 #: Taken off every count in the trie and given to symbols not yet seen in the context.
 DISCOUNT = 0.35
 #: Bytes of text that are scored in one task, and that are sorted at once there.
-BLOCK_BYTES, SORT_BYTES = 64_000_000, 8_000_000
+BLOCK_BYTES, SORT_BYTES = 40_000_000, 8_000_000
 #: Stands for the end of a text among its words; no word contains white space.
 END = b"\n"
 
@@ -192,10 +192,11 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
         "doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(train, F.lit(False)).alias("train"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
     )
-    asked = dealt.groupBy("block").applyInArrow(ask, "block int, gram long, word binary, n long")
+    asked = dealt.groupBy("block").applyInArrow(ask, "block int, gram long, word binary, n long").where("gram IS NOT NULL")
     same = W.partitionBy("gram", "word")
     counted = asked.withColumns({"total": F.sum("n").over(same), "first": F.min("block").over(same)})
-    # Three readers follow. As all need the same columns and filter only what the window adds, Spark counts once for all.
+    # Three readers follow. As all need the same columns and non-NULL grams and otherwise filter only what the window
+    # adds, Spark counts once for all.
     gram = F.when((F.col("total") >= 0) & (F.col("first") <= F.col("block")), F.col("gram"))
     once = F.col("first") == F.col("block")
     context = F.pmod(F.hash(F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))), F.lit(64 + 4 * blocks))
