@@ -139,7 +139,7 @@ def identity_keys(feed: DataFrame) -> DataFrame:
     return keys.where(F.col("key").isNotNull()).distinct()
 
 
-def link_records(feed: DataFrame, max_rounds: int = 50) -> DataFrame:
+def link_records(feed: DataFrame) -> DataFrame:
     """Connected components of patient ids linked by shared identity keys.
 
     Min-label propagation over the (id, key) membership: each round, every key
@@ -152,7 +152,8 @@ def link_records(feed: DataFrame, max_rounds: int = 50) -> DataFrame:
     membership = identity_keys(feed).persist()
     nodes = feed.where(F.col("patient_id").isNotNull()).select(F.sha2("patient_id", 256).alias("node")).distinct()
     labels = nodes.withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    moved = 1
+    while moved:
         key_label = membership.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = membership.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("offered"))
         updated = (
@@ -162,10 +163,6 @@ def link_records(feed: DataFrame, max_rounds: int = 50) -> DataFrame:
         )
         moved = updated.where(F.coalesce(F.col("_moved"), F.lit(False))).limit(1).count()
         labels = updated.select("node", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters still changing after {max_rounds} rounds")
     membership.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(

@@ -192,13 +192,15 @@ def register_table(
 
     Creates the database if missing. An existing table over the same location is
     kept; one over another location, or any table when ``replace`` is set (for a
-    widened schema), is re-pointed. Dropping an external table never deletes data.
+    widened schema), is re-pointed. Dropping an external table never deletes data; a managed table is refused.
     """
     database = name.split(".")[0]
     location = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{location}")
     if spark.catalog.tableExists(name):
         if replace or _location(spark, name) != _norm(path):
+            if spark.catalog.getTable(name).tableType == "MANAGED":
+                raise ValueError(f"{name} is a managed table; dropping it would delete its data")
             spark.sql(f"DROP TABLE {name}")
     partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
