@@ -1,11 +1,9 @@
 """Streaming views that must follow corrections: daily admissions and readmission alerts.
 
-Both keep, across restarts, the latest version of every stay in a versions log
-(append-only Parquet, partitioned so a batch reads only the partitions of the
-keys it touches). Each micro-batch compares its stays with the stored latest
-versions, appends the winners, and appends what changed downstream, tagged with
-its batch id. A retried batch finds its id already recorded and does nothing,
-or, if it failed half-way, ignores its own partial rows and writes them again.
+Each micro-batch stores the latest version of every stay it brings in a folder of
+its own, replaced if the batch is retried. The current version of a stay is the
+latest over all folders, so stops, retries and even a replay of all files after a
+lost checkpoint change no result.
 """
 
 from __future__ import annotations
@@ -13,43 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caretrail.functions.dates import utc_timestamp
 from caretrail.operators.cleaning import stamp_ingest
 from caretrail.operators.dedup import STAY_KEY, clean_records, feed_to_bronze, keep_latest
+from caretrail.plans.layers import now_utc
 from caretrail.schema import BRONZE_COLUMNS
 from caretrail.sources.hl7 import extract_hl7
+from caretrail.streaming.batches import batch_name, read_batches, write_batch
 from caretrail.streaming.files import landed_stream
 from caretrail.streaming.messages import message_stream
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def _recorded(spark: SparkSession, path: str, batch_id: int) -> bool:
-    if not _exists(spark, path):
-        return False
-    return spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-
-def _latest_stored(spark: SparkSession, state_dir: str, keys: DataFrame, batch_id: int, cols: list[str]) -> DataFrame | None:
-    """Latest stored version of each given key, ignoring rows a failed attempt of this batch left."""
-    if not _exists(spark, state_dir):
-        return None
-    state = spark.read.parquet(state_dir).where(F.col("batch_id") != batch_id)
-    # Joining on the bucket (the log's partition column) lets dynamic partition
-    # pruning skip the buckets no key of this batch falls in.
-    keyed = keys.withColumn("bucket", _bucket())
-    touched = state.join(keyed, ["bucket", *keys.columns], "left_semi")
-    return touched.groupBy(*STAY_KEY).agg(F.max_by(F.struct(*cols), "ord").alias("_cur")).select(
-        *STAY_KEY, *[F.col(f"_cur.{c}").alias(f"cur_{c}") for c in cols]
-    )
-
-
-def _bucket() -> Column:
-    """Partition of a patient in the versions log: first two hex digits of the hashed id."""
-    return F.substring("patient_id", 1, 2)
+def current_stays(versions: DataFrame, *cols: str) -> DataFrame:
+    """The given columns of each stay's latest version (greatest ``ord``)."""
+    latest = versions.groupBy(*STAY_KEY).agg(F.max_by(F.struct(*cols), "ord").alias("_v"))
+    return latest.select(*STAY_KEY, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
 # ---------------------------------------------------------------- daily admissions
@@ -60,53 +36,22 @@ def landing_order() -> Column:
 
 
 def daily_admissions_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    state_dir: str,
-    output_dir: str,
-    checkpoint_dir: str,
-    files_per_trigger: int | None = 500,
+    spark: SparkSession, landing_dir: str, versions_dir: str, checkpoint_dir: str, files_per_trigger: int | None = 500
 ):
-    """Keep per-hospital daily admission counts current as landed files stream in.
+    """Store the stay versions behind the per-hospital daily counts as landed files stream in.
 
-    Each batch emits +1 for every stay version that becomes the latest and -1
-    for the version it replaces; :func:`read_daily_admissions` sums them.
+    :func:`read_daily_admissions` gives the counts as of the last stored batch.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if _recorded(spark, output_dir, batch_id):
-            return
-        bronze = feed_to_bronze(batch, F.col("landed_at"))
-        stays = keep_latest(clean_records(bronze)).select(*STAY_KEY, "hospital_id", landing_order().alias("ord"))
-        cur = _latest_stored(spark, state_dir, stays.select(*STAY_KEY), batch_id, ["hospital_id", "ord"])
-        if cur is None:
-            winners = stays.withColumn("cur_hospital_id", F.lit(None).cast("string")).withColumn("_had", F.lit(False))
-        else:
-            joined = stays.join(cur, list(STAY_KEY), "left")
-            winners = joined.where(F.col("cur_ord").isNull() | (F.col("ord") > F.col("cur_ord"))).withColumn(
-                "_had", F.col("cur_ord").isNotNull()
-            )
-        winners = winners.persist()
-        (
-            winners.select(*STAY_KEY, "hospital_id", "ord", F.lit(batch_id).alias("batch_id"), _bucket().alias("bucket"))
-            .write.mode("append").partitionBy("bucket").parquet(state_dir)
-        )
-        plus = winners.select("hospital_id", "admission_date", F.lit(1).alias("delta"))
-        minus = winners.where("_had").select(
-            F.col("cur_hospital_id").alias("hospital_id"), "admission_date", F.lit(-1).alias("delta")
-        )
-        (
-            plus.unionByName(minus)
-            .groupBy("hospital_id", "admission_date")
-            .agg(F.sum("delta").alias("delta"))
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("append").parquet(output_dir)
+    def record(batch: DataFrame, number: int) -> None:
+        stays = keep_latest(clean_records(feed_to_bronze(batch, F.col("landed_at"))))
+        write_batch(
+            stays.select(*STAY_KEY, "hospital_id", landing_order().alias("ord")), versions_dir, batch_name(batch, number)
         )
-        winners.unpersist()
 
     query = (
         landed_stream(spark, landing_dir, files_per_trigger)
-        .writeStream.foreachBatch(apply)
+        .writeStream.foreachBatch(record)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -115,13 +60,10 @@ def daily_admissions_stream(
     return query
 
 
-def read_daily_admissions(spark: SparkSession, output_dir: str) -> DataFrame:
-    deltas = spark.read.parquet(output_dir)
-    return (
-        deltas.groupBy("hospital_id", "admission_date")
-        .agg(F.sum("delta").cast("long").alias("admissions"))
-        .where(F.col("admissions") > 0)
-    )
+def read_daily_admissions(spark: SparkSession, versions_dir: str) -> DataFrame:
+    """Stays per hospital and admission date, each counted where its latest version puts it."""
+    stays = current_stays(spark.read.parquet(versions_dir), "hospital_id")
+    return stays.groupBy("hospital_id", "admission_date").agg(F.count(F.lit(1)).alias("admissions"))
 
 
 # ---------------------------------------------------------------- readmission alerts
@@ -175,38 +117,22 @@ def readmission_alerts_stream(
 ):
     """Raise readmission alerts as admissions arrive from either feed, following corrections.
 
-    Each batch updates the stored latest versions, then recomputes the alerts of
-    the patients it touched from their full stay history and appends them as a
-    new snapshot for those patients (an empty snapshot withdraws earlier alerts).
+    Each batch stores its stay versions, then recomputes the alerts of the
+    patients it touched from all their stays and stores them as a new snapshot of
+    those patients (an empty snapshot withdraws earlier alerts).
     """
-    cols = ["hospital_id", "department", "discharge_date", "ord"]
+    cols = ["hospital_id", "department", "discharge_date"]
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if _recorded(spark, output_dir, batch_id):
-            return
+    def apply(batch: DataFrame, number: int) -> None:
+        name = batch_name(batch, number)
         cleaned = clean_records(batch).withColumn("ord", combined_order_key())
-        stays = keep_latest(cleaned, STAY_KEY, [F.col("ord").desc()]).select(*STAY_KEY, *cols)
-        cur = _latest_stored(spark, state_dir, stays.select(*STAY_KEY), batch_id, ["ord"])
-        winners = stays if cur is None else stays.join(cur, list(STAY_KEY), "left").where(
-            F.col("cur_ord").isNull() | (F.col("ord") > F.col("cur_ord"))
-        ).select(*STAY_KEY, *cols)
-        winners = winners.persist()
-        (
-            winners.withColumn("batch_id", F.lit(batch_id)).withColumn("bucket", _bucket())
-            .write.mode("append").partitionBy("bucket").parquet(state_dir)
-        )
-        patients = winners.select("patient_id").distinct()
-        history = (
-            spark.read.parquet(state_dir)
-            .join(patients.withColumn("bucket", _bucket()), ["bucket", "patient_id"], "left_semi")
-            .groupBy(*STAY_KEY)
-            .agg(F.max_by(F.struct(*cols), "ord").alias("_v"))
-            .select(*STAY_KEY, *[F.col(f"_v.{c}").alias(c) for c in cols])
-        )
-        alerts = alerts_for(history, days)
-        snapshot = patients.join(alerts, "patient_id", "left").withColumn("batch_id", F.lit(batch_id))
-        snapshot.select(*ALERT_COLUMNS, "batch_id").write.mode("append").parquet(output_dir)
-        winners.unpersist()
+        stays = keep_latest(cleaned, STAY_KEY, [F.col("ord").desc()]).select(*STAY_KEY, *cols, "ord")
+        write_batch(stays, state_dir, name)
+        versions = read_batches(batch.sparkSession, state_dir, stays.schema)
+        patients = versions.where(F.col("batch") == name).select("patient_id").distinct()
+        history = current_stays(versions.join(patients, "patient_id", "left_semi"), *cols)
+        snapshot = patients.join(alerts_for(history, days), "patient_id", "left").select(*ALERT_COLUMNS)
+        write_batch(snapshot.withColumn("taken_at", utc_timestamp(now_utc())), output_dir, name)
 
     query = (
         combined_stream(spark, landing_dir, message_dir, files_per_trigger)
@@ -221,11 +147,7 @@ def readmission_alerts_stream(
 
 def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current alerts: each patient's most recent snapshot."""
-    snaps = spark.read.parquet(output_dir)
-    last = snaps.groupBy("patient_id").agg(F.max("batch_id").alias("batch_id"))
-    return (
-        snaps.join(last, ["patient_id", "batch_id"])
-        .where(F.col("admission_date").isNotNull())
-        .select(*ALERT_COLUMNS)
-        .dropDuplicates(["patient_id", "admission_date"])
-    )
+    snapshots = spark.read.parquet(output_dir)
+    last = snapshots.groupBy("patient_id").agg(F.max("taken_at").alias("taken_at"))
+    current = snapshots.join(last, ["patient_id", "taken_at"]).where(F.col("admission_date").isNotNull())
+    return current.select(*ALERT_COLUMNS)
