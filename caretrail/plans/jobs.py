@@ -164,8 +164,9 @@ def register_layer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = []
     for table in (BRONZE_TABLE, SILVER_TABLE, TRENDS_TABLE, RATES_TABLE, OUTCOMES_TABLE):
         register_layer(spark, run.warehouse, table)
-        count = spark.table(table).count()
-        parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        name = run.warehouse.catalog_name(table)
+        count = spark.table(name).count()
+        parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
         rows.append((table, count, parts))
     return spark.createDataFrame(
         rows, "table_name string, row_count bigint, partition_columns array<string>"
@@ -227,7 +228,7 @@ def append_with_schema_widening(spark: SparkSession, tables_dir: str) -> DataFra
     append_table(wide, path, ["hospital_id"])
     schema = T.StructType(bronze_schema().fields + [T.StructField("intake_channel", T.StringType())])
     register_table(
-        spark, BRONZE_TABLE, path, schema, ["hospital_id"],
+        spark, warehouse.catalog_name(BRONZE_TABLE), path, schema, ["hospital_id"],
         database_location=warehouse.database_path("bronze"), replace=True,
     )
     return read_table(spark, path, schema, merge_schema=True).select(

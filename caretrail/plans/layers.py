@@ -81,7 +81,7 @@ def register_layer(spark: SparkSession, warehouse: Warehouse, table: str, replac
     schema_fn, partition_by = LAYOUT[table]
     register_table(
         spark,
-        table,
+        warehouse.catalog_name(table),
         warehouse.path(table),
         schema_fn(),
         partition_by,

@@ -35,13 +35,21 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Locations of the three layers and their side tables under one root."""
+    """Locations of the three layers and their side tables under one root.
+
+    ``prefix`` starts the names of its databases in the catalog. A one-off run has
+    its own, so it never touches the names of a lasting warehouse.
+    """
 
     root: str
+    prefix: str = ""
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> Warehouse:
-        return cls(new_run_dir(spark, job))
+        return cls(new_run_dir(spark, job), f"run_{uuid.uuid4().hex[:12]}_")
+
+    def catalog_name(self, table: str) -> str:
+        return self.prefix + table
 
     def path(self, table: str) -> str:
         """``'silver.patient_clean'`` -> ``<root>/silver/patient_clean``."""
@@ -118,8 +126,8 @@ def append_table(
     """
     if rebalance:
         df = balanced(df, partition_by)
-    if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+    if sort_by:  # a partitioned write keeps an order only if it starts with the partition columns
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -145,8 +153,8 @@ def overwrite_table(
         raise ValueError(f"refusing to overwrite {path}: it is an input of the data being written")
     if rebalance:
         df = balanced(df, partition_by)
-    if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+    if sort_by:  # a partitioned write keeps an order only if it starts with the partition columns
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
@@ -172,13 +180,6 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
-        if row.col_name == "Location":
-            return _norm(row.data_type)
-    return None
-
-
 def register_table(
     spark: SparkSession,
     name: str,
@@ -190,37 +191,42 @@ def register_table(
 ) -> None:
     """Name a stored path as an external catalog table and make its partitions visible.
 
-    Creates the database if missing. An existing table over the same location is
-    kept; one over another location, or any table when ``replace`` is set (for a
-    widened schema), is re-pointed. Dropping an external table never deletes data; a managed table is refused.
+    Creates the database if missing. An existing name is kept as it is, unless
+    ``replace`` asks to point it to this location and schema. That is refused for a
+    managed table, since dropping it would delete its data.
     """
     database = name.split(".")[0]
     location = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{location}")
-    if spark.catalog.tableExists(name):
-        if replace or _location(spark, name) != _norm(path):
-            if spark.catalog.getTable(name).tableType == "MANAGED":
-                raise ValueError(f"{name} is a managed table; dropping it would delete its data")
-            spark.sql(f"DROP TABLE {name}")
+    if replace and spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; dropping it would delete its data")
+        spark.sql(f"DROP TABLE {name}")
     partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet"
         f"{partitioned} LOCATION '{path}'"
     )
-    if partition_by:
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df``; all others stay as they are.
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], touched: DataFrame) -> None:
+    """Overwrite the ``touched`` partitions with the rows of ``df``; all others stay as they are.
 
     ``df`` usually reads the table it replaces, so it is first materialized with a
     reliable checkpoint in the shared checkpoint folder: the write then reads the
-    checkpoint, never the files it overwrites. (A partition left with no rows at
-    all is not visited by a dynamic overwrite and keeps its old files.)
+    checkpoint, never the files it overwrites. A dynamic overwrite visits only
+    partitions that get rows, so those left without any are emptied one by one.
     """
     materialized = df.checkpoint(eager=True)
+    values = set(touched.select(*partition_by).distinct().collect())
+    emptied = values - set(materialized.select(*partition_by).distinct().collect())
+    names = df.sparkSession.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    for row in emptied:
+        folder = "/".join(names.getPartitionPathString(c, None if row[c] is None else str(row[c])) for c in partition_by)
+        materialized.limit(0).drop(*partition_by).write.mode("overwrite").parquet(f"{path}/{folder}")
     (
         balanced(materialized, partition_by)
         .write.mode("overwrite")
