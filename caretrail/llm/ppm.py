@@ -16,7 +16,7 @@ ORDER, LEAST = 5, 2
 #: Taken off every count in the trie and given to symbols not yet seen in the context.
 DISCOUNT = 0.35
 #: Bytes of text that are scored in one task, and that are sorted at once there.
-BLOCK_BYTES, SORT_BYTES = 40_000_000, 8_000_000
+BLOCK_BYTES, SORT_BYTES = 40_000_000, 2_000_000
 #: Stands for the end of a text among its words; no word contains white space.
 END = b"\n"
 
@@ -32,8 +32,9 @@ def events(texts: list[bytes]) -> np.ndarray:
     for i in range(ORDER + 1):
         codes <<= np.uint64(8)
         codes |= data[i : len(data) - ORDER + i]
-    sizes = np.array([len(t) + 1 for t in texts])
-    return codes[np.arange(sizes.sum()) + np.repeat(np.arange(len(texts)) * (ORDER - 1), sizes)]
+    # Behind each text's own bytes come those that begin in the padding.
+    spans = np.array([(len(t) + 1, ORDER - 1) for t in texts]).ravel()
+    return codes[np.repeat(np.resize([True, False], len(spans)), spans)]
 
 
 def _runs(ordered: np.ndarray) -> np.ndarray:
@@ -55,6 +56,15 @@ def _portions(table: pa.Table) -> Iterator[tuple[int, list[bytes]]]:
         yield first, texts
 
 
+def _added(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values among all ``codes``, in order, with the sums of their counts."""
+    joined = np.concatenate(codes)
+    order = np.argsort(joined)
+    joined = joined[order]
+    at = _runs(joined)
+    return joined[at], np.add.reduceat(np.concatenate(counts)[order], at)
+
+
 def ask(table: pa.Table) -> pa.Table:
     """The distinct words and byte contexts of one block of documents, with their counts in its training texts."""
     trained = table.column("train").to_numpy(zero_copy_only=False)
@@ -68,14 +78,14 @@ def ask(table: pa.Table) -> pa.Table:
         codes.sort()
         at = _runs(codes >> np.uint64(1))
         grams.append(codes[at] >> np.uint64(1))
-        counts.append(np.add.reduceat((codes & np.uint64(1)).astype(np.int64), at))
+        codes &= np.uint64(1)
+        counts.append(np.add.reduceat(codes.view(np.int64), at))
+        if sum(map(len, grams[1:])) > SORT_BYTES:
+            grams, counts = ([x] for x in _added(grams, counts))
     words[END] = int(trained.sum())
     words.update(dict.fromkeys(others.difference(words), 0))
-    codes, counts = np.concatenate(grams), np.concatenate(counts)
-    order = np.argsort(codes)
-    codes, counts = codes[order], counts[order]
-    at = _runs(codes)
-    codes, counts = codes[at].view(np.int64), np.add.reduceat(counts, at)
+    codes, counts = _added(grams, counts)
+    codes = codes.view(np.int64)
     n = len(codes) + len(words)
     return pa.table({
         "block": pa.array(np.full(n, table.column("block")[0].as_py(), np.int32)),
