@@ -8,13 +8,14 @@ one calendar's worth of rows, not its share of the stays.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def daily_census(stays: DataFrame, through: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
-    """Patients in house per hospital and day (admission <= day < discharge), up to ``through``.
+def daily_census(stays: DataFrame, through: dt.date = dt.date(2024, 12, 31), by: Sequence[str] = ("hospital_id",)) -> DataFrame:
+    """Patients in house per ``by`` and day (admission <= day < discharge), up to ``through``.
 
     A stay without discharge is in house until ``through``. Each stay contributes
     +1 at admission and -1 at its (capped) end; the running sum of the aggregated
@@ -24,22 +25,22 @@ def daily_census(stays: DataFrame, through: dt.date = dt.date(2024, 12, 31)) ->
     spans = stays.where(
         F.col("length_of_stay_days").isNull() | (F.col("length_of_stay_days") >= 0)
     ).select(
-        "hospital_id",
+        *by,
         F.col("admission_date").alias("start"),
         F.least(F.coalesce("discharge_date", end_cap), end_cap).alias("end"),
     ).where(F.col("start") < F.col("end"))
     deltas = (
-        spans.select("hospital_id", F.col("start").alias("day"), F.lit(1).alias("delta"))
-        .unionByName(spans.select("hospital_id", F.col("end").alias("day"), F.lit(-1).alias("delta")))
-        .groupBy("hospital_id", "day")
+        spans.select(*by, F.col("start").alias("day"), F.lit(1).alias("delta"))
+        .unionByName(spans.select(*by, F.col("end").alias("day"), F.lit(-1).alias("delta")))
+        .groupBy(*by, "day")
         .agg(F.sum("delta").alias("delta"))
     )
-    w = Window.partitionBy("hospital_id").orderBy("day")
+    w = Window.partitionBy(*by).orderBy("day")
     levels = deltas.withColumn(
         "in_house", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ).withColumn("next_day", F.lead("day", 1).over(w))
     return levels.where((F.col("in_house") > 0) & F.col("next_day").isNotNull()).select(
-        "hospital_id",
+        *by,
         F.explode(F.sequence(F.col("day"), F.date_sub(F.col("next_day"), 1))).alias("census_date"),
         F.col("in_house").cast("long").alias("in_house"),
     )
