@@ -2,12 +2,14 @@
 
     python -m caretrail list
     python -m caretrail run JOB TABLES_DIR [--out PATH] [--show N] [--checkpoint-dir DIR]
+    python -m caretrail ingest-csv FOLDER WAREHOUSE_DIR
     python -m caretrail ingest-files LANDING_DIR BRONZE_DIR CHECKPOINT_DIR
     python -m caretrail ingest-hl7 INBOX_DIR BRONZE_DIR CHECKPOINT_DIR
 
 ``run`` writes the job's result as Parquet to ``--out`` (replacing it) or prints
 its first rows. Jobs that store tables write under ``spark.checkpoint.dir``,
-which ``--checkpoint-dir`` sets when the cluster configuration does not.
+which ``--checkpoint-dir`` sets. ``ingest-csv`` adds the new records of a folder
+of CSV files to the bronze table of a lasting warehouse.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ import sys
 
 
 def batch_jobs() -> dict:
-    from caretrail.plans import history, jobs, messages, records, reports
+    from caretrail.plans import history, jobs, messages, records, reports, wards
 
     found = {}
-    for module in (jobs, records, reports, messages, history):
+    for module in (jobs, records, reports, messages, history, wards):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
@@ -34,11 +36,9 @@ def _session(checkpoint_dir: str | None):
     from pyspark.sql import SparkSession
 
     builder = SparkSession.builder.appName("caretrail").config("spark.sql.session.timeZone", "UTC")
-    spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
-    return spark
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -51,6 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--checkpoint-dir")
+    csv = sub.add_parser("ingest-csv", help="add the new records of a folder of CSV files to bronze")
+    csv.add_argument("folder")
+    csv.add_argument("warehouse_dir")
     for name in ("ingest-files", "ingest-hl7"):
         s = sub.add_parser(name, help="take every new landed file into bronze, then stop")
         s.add_argument("source_dir")
@@ -77,6 +80,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = _session(None)
+    if args.command == "ingest-csv":
+        from caretrail.plans.layers import ingest_csv_folder
+        from caretrail.sources.storage import Warehouse
+
+        print(f"{ingest_csv_folder(spark, args.folder, Warehouse(args.warehouse_dir))} rows ingested")
+        return 0
+
     if args.command == "ingest-files":
         from caretrail.streaming.files import ingest_new_files
 

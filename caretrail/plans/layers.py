@@ -29,11 +29,12 @@ from caretrail.schema import (
     silver_schema,
     trends_schema,
 )
-from caretrail.sources.feed import require_columns, require_rows
+from caretrail.sources.feed import read_csv_folder, require_columns, require_rows
 from caretrail.sources.storage import (
     Warehouse,
     append_table,
     overwrite_table,
+    path_exists,
     read_table,
     register_table,
 )
@@ -127,6 +128,21 @@ def ingest_admissions(
     return int(obs.get["rows"])
 
 
+def ingest_csv_folder(spark: SparkSession, folder: str, warehouse: Warehouse, ingested_at: Instant = None) -> int:
+    """Append the records of a folder of CSV files to bronze; returns how many were new.
+
+    Lines that bronze holds already are left out, so the job can be run again after
+    new files landed or after it was stopped half-way.
+    """
+    landed = read_csv_folder(spark, folder)
+    if path_exists(spark, warehouse.path(BRONZE_TABLE)):
+        stored = read_layer(spark, warehouse, BRONZE_TABLE).select("source_file", "line_no")
+        landed = landed.join(stored, ["source_file", "line_no"], "left_anti")
+        if landed.isEmpty():
+            return 0
+    return ingest_admissions(spark, landed, warehouse, ingested_at)
+
+
 # ---------------------------------------------------------------- silver
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,6 +86,55 @@ def read_landed_csv(
     return df
 
 
+def csv_records(spark: SparkSession, folder: str, width: int = 64) -> DataFrame:
+    """Every record of every CSV file below ``folder``: ``source_file, line_no, header, values``.
+
+    ``line_no`` is the record's position in its file; the header record is 1. Quoted
+    fields may span lines, so a file is read by one task, in order. ``width`` is the
+    number of fields read from a record.
+    """
+    fields = [f"_{i}" for i in range(width)]
+    records = (
+        spark.read.schema(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+        .option("recursiveFileLookup", "true")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .csv(folder)
+        .select(
+            F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("_row"),
+            F.array(*fields).alias("values"),
+        )
+    )
+    file = Window.partitionBy("source_file")
+    names = F.transform(F.min_by("values", "_row").over(file), lambda name: F.trim(F.translate(name, "\ufeff", "")))
+    return records.select(
+        "source_file", (F.col("_row") - F.min("_row").over(file) + 1).cast("int").alias("line_no"), names.alias("header"), "values"
+    )
+
+
+def read_csv_folder(spark: SparkSession, folder: str, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """The fifteen text fields of every record below ``folder``, with file and line.
+
+    Fields are found by the names in their own file's header, in any order. Raises
+    ``ValueError`` if a file lacks a required column or the folder holds no record.
+    """
+    records = csv_records(spark, folder)
+    complete = F.forall(F.array(*map(F.lit, required)), lambda name: F.array_contains(F.array_compact("header"), name))
+    found = records.agg(
+        F.count_if(F.col("line_no") > 1).alias("records"), F.min(F.when(~complete, F.col("source_file"))).alias("lacking")
+    ).first()
+    if found.lacking:
+        raise ValueError(f"{found.lacking} lacks one of the required columns: {', '.join(required)}")
+    if not found.records:
+        raise ValueError(f"no records below {folder}: nothing to ingest")
+
+    def value(name: str) -> Column:
+        at = F.array_position("header", F.lit(name))
+        return F.nullif(F.get("values", (at - 1).cast("int")), F.lit("")).alias(name)
+
+    return records.where("line_no > 1").select("source_file", "line_no", *map(value, RAW_FIELDS))
+
+
 def landed_headers(spark: SparkSession, path: str) -> DataFrame:
     """The first line of every landed CSV file under ``path``: ``source_file, header``.
 
