@@ -129,33 +129,16 @@ def approx_los_percentiles(stays: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def approx_distinct_patients(stays: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct patients per hospital and month: HyperLogLog++ estimate, exact where small.
+def approx_distinct_patients(stays: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """Distinct patients per hospital and month, from one HyperLogLog sketch a group.
 
-    The sketch's relative error is about ``rsd`` for large groups, but in its
-    small range a single hash collision is a large relative error (9 patients
-    read as 8). Groups estimated at ``exact_below`` or fewer are therefore
-    recounted exactly; only their rows take part in that second aggregation.
+    A sketch keeps small groups exactly and has a relative error near
+    ``1 / sqrt(2 ** lg_buckets)`` beyond, so one pass serves groups of every size.
     """
-    keys = ["hospital_id", "admission_year", "admission_month"]
-    dated = stays.withColumns(
-        {"admission_year": F.year("admission_date"), "admission_month": F.month("admission_date")}
-    )
-    sketched = dated.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("stays"),
-        F.approx_count_distinct("patient_id", rsd).alias("_estimate"),
-    )
-    small = sketched.where(F.col("_estimate") <= exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    match = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
-    exact = (
-        dated.join(small, match, "left_semi")
-        .groupBy(*[F.col(k).alias(f"_e_{k}") for k in keys])
-        .agg(F.count_distinct("patient_id").alias("_exact"))
-    )
-    back = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys]
-    return sketched.join(exact, back, "left").select(
-        *keys, "stays", F.coalesce("_exact", "_estimate").alias("distinct_patients_approx")
-    )
+    sketch = F.hll_sketch_agg("patient_id", lg_buckets)
+    return stays.groupBy(
+        "hospital_id", F.year("admission_date").alias("admission_year"), F.month("admission_date").alias("admission_month")
+    ).agg(F.count(F.lit(1)).alias("stays"), F.hll_sketch_estimate(sketch).alias("distinct_patients_approx"))
 
 
 def heavy_hitter_codes(stays: DataFrame, k: int = 20, min_share: float = 0.005) -> DataFrame:
