@@ -3,27 +3,30 @@
     python -m caretrail list
     python -m caretrail run JOB TABLES_DIR [--out PATH] [--show N] [--checkpoint-dir DIR]
     python -m caretrail ingest-csv FOLDER WAREHOUSE_DIR
+    python -m caretrail daily-run TABLES_DIR WAREHOUSE_DIR [--run-id ID] [--checkpoint-dir DIR]
     python -m caretrail ingest-files LANDING_DIR BRONZE_DIR CHECKPOINT_DIR
     python -m caretrail ingest-hl7 INBOX_DIR BRONZE_DIR CHECKPOINT_DIR
 
 ``run`` writes the job's result as Parquet to ``--out`` (replacing it) or prints
 its first rows. Jobs that store tables write under ``spark.checkpoint.dir``,
 which ``--checkpoint-dir`` sets. ``ingest-csv`` adds the new records of a folder
-of CSV files to the bronze table of a lasting warehouse.
+of CSV files to the bronze table of a lasting warehouse. ``daily-run`` takes the files
+that landed since its last run and brings all layers of such a warehouse up to date.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
 
 def batch_jobs() -> dict:
-    from caretrail.plans import history, jobs, messages, records, reports, wards
+    from caretrail.plans import daily, history, identity, jobs, messages, records, remask, reports, wards
 
     found = {}
-    for module in (jobs, records, reports, messages, history, wards):
+    for module in (jobs, daily, records, reports, messages, history, wards, identity, remask):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
@@ -54,6 +57,11 @@ def main(argv: list[str] | None = None) -> int:
     csv = sub.add_parser("ingest-csv", help="add the new records of a folder of CSV files to bronze")
     csv.add_argument("folder")
     csv.add_argument("warehouse_dir")
+    day = sub.add_parser("daily-run", help="take newly landed files through all layers of a lasting warehouse")
+    day.add_argument("tables_dir")
+    day.add_argument("warehouse_dir")
+    day.add_argument("--run-id", default=f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}")
+    day.add_argument("--checkpoint-dir")
     for name in ("ingest-files", "ingest-hl7"):
         s = sub.add_parser(name, help="take every new landed file into bronze, then stop")
         s.add_argument("source_dir")
@@ -79,6 +87,16 @@ def main(argv: list[str] | None = None) -> int:
             result.show(args.show, truncate=False)
         return 0
 
+    if args.command == "daily-run":
+        from caretrail.plans import daily, inputs
+        from caretrail.sources.storage import Warehouse
+
+        spark = _session(args.checkpoint_dir)
+        landed, policy = inputs.feed(spark, args.tables_dir, spread=False), inputs.policy(spark, args.tables_dir)
+        run = daily.next_daily_run(spark, landed, Warehouse(args.warehouse_dir), policy, args.run_id)
+        print(f"{run.ingested} rows ingested, {run.silver.silver} stays in silver")
+        return 0
+
     spark = _session(None)
     if args.command == "ingest-csv":
         from caretrail.plans.layers import ingest_csv_folder

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-LANDED_TABLES = ("admission_feed", "hl7_messages", "mask_policy", "staffed_beds", "discharge_records")
+LANDED_TABLES = ("admission_feed", "hl7_messages", "mask_policy", "mask_policy_next", "staffed_beds", "discharge_records")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
