@@ -107,6 +107,14 @@ def test_reparameterised_question_is_a_leak(spark):
     assert {r.doc_id for r in benchmark.drop_leaks(docs, asked).collect()} == {3, 4, 5}
 
 
+def test_question_in_capitals_is_a_leak(spark):
+    question = "a train leaves the old station at 40 km per hour and needs 3 hours to reach the town of Velm"
+    loud = "WHICH OF THE FOUR OLD BRIDGES OVER THE RIVER WAS BUILT FIRST"
+    asked = spark.createDataFrame([(1, question), (2, loud)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"SO {question.upper()} OK"), (2, loud), (3, loud.lower()), (4, sentence(4).upper())], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.share, r.changed) for r in benchmark.find_leaks(docs, asked).collect()} == {(1, 1, 1, 0), (2, 2, 1, 0), (3, 2, 1, 0)}
+
+
 def test_page_keeps_only_the_article():
     page = (
         "<body><div class=menu><a href=/>Home</a></div><div id=main><h1>Title</h1><p>First, &amp; long<br>paragraph, with text.<p>Second <b>bo</b>ld."
