@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 #: Sites from which on a line counts as boilerplate.
 MIN_SITES = 5
-#: Shorter lines recur by chance and prove nothing.
-MIN_WORDS = 4
 #: Base-2 logarithm of the registers of a sketch; its relative standard error is about 1.04 / 2 ** (LG / 2).
 LG_REGISTERS = 11
 
 
 def line_hash(line: Column) -> Column:
-    """Hash of a line without outer white space; NULL if spaces part it into fewer than ``MIN_WORDS`` words."""
+    """Hash of a line without outer white space; NULL if nothing is left."""
     bare = F.btrim(line, F.lit(" \t\r\f\v"))
-    spaces = F.length(bare) - F.length(F.replace(bare, F.lit(" "), F.lit("")))
-    return F.when(spaces >= MIN_WORDS - 1, F.xxhash64(bare))
+    return F.when(bare != "", F.xxhash64(bare))
 
 
 def spread_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
@@ -43,7 +40,7 @@ def spread_lines(documents: DataFrame, site: str = "source", min_sites: int = MI
 
 
 def drop_spread_lines(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """All documents, without the lines that stand on ``min_sites`` or more sites.
+    """All documents, without the lines that stand on ``min_sites`` or more sites, however short; blank lines stay.
 
     The document with the smallest id that has such a line keeps it, so no content leaves
     the corpus altogether; a document left without lines stays with an empty text.

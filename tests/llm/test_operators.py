@@ -96,6 +96,13 @@ def test_lines_on_many_sites_stay_once(spark):
     assert shared in lines.drop_spread_lines(table, min_sites=7).where("doc_id = 3").first().text
 
 
+def test_short_and_tabbed_lines_count_too(spark):
+    shared = ["All rights reserved.", "Menu", "home\tnews\tshop\tabout us"]
+    rows = [(i, "\n".join([f"own {i}", "", *shared]), "en", f"s{i}", 1, 1, "x") for i in range(6)]
+    got = {r.doc_id: r.text for r in lines.drop_spread_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {0: rows[0][1]} | {i: f"own {i}\n" for i in range(1, 6)}
+
+
 def test_reparameterised_question_is_a_leak(spark):
     question = "a train leaves the old station at 40 km per hour and needs 3 hours to reach the town of Velm, how far is Velm from there"
     other = question.replace("40", "75").replace("Velm", "Karst").replace("3 ", "8 ")
