@@ -32,35 +32,43 @@ FURNITURE = re.compile(
 )
 #: Places of the article itself, whatever else their names say.
 CONTENT = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|content|main)(?:[_-]?(?:body|content|text|main))?(?=$|[\s_-])", re.I)
+#: Names that tell what a page has beside the element, not what the element is.
+STATE = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*", re.I)
+#: Share of linked text from which on an element is a list of links.
+LINKED = 0.25
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class Element:
     """A block element: its parts are texts and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "letters", "linked", "points", "content")
+    __slots__ = ("tag", "parent", "parts", "dropped", "letters", "linked", "points", "content", "doubted")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, content: bool = False):
-        self.tag, self.parent, self.dropped, self.content = tag, parent, dropped, content
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, content: bool = False, doubted: bool = False):
+        self.tag, self.parent, self.dropped, self.content, self.doubted = tag, parent, dropped, content, doubted
         self.parts: list = []
         self.letters = self.linked = 0
         self.points = 0.0
 
 
-def _furniture(tag: str, attributes: str, inside: Element) -> tuple[bool, bool]:
-    """Whether the element is page furniture, and whether it is named as main content."""
+def _furniture(tag: str, attributes: str, inside: Element) -> tuple[bool, bool, bool]:
+    """Whether the element is page furniture, whether it is named as main content, and whether its names leave that in doubt."""
     if tag in DROPPED:
-        return True, False
+        return True, False, False
     found = {name.lower(): (value or "").strip("\"'") for name, value in ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
     names = f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}"
     content = tag in ("article", "main") or bool(CONTENT.search(names))
     if "hidden" in found or HIDDEN.search(found.get("style", "")):
-        return True, content
+        return True, content, False
     if tag in ("html", "body", "main"):
-        return False, content
+        return False, content, False
     if tag == "header":
-        return not _within(inside, "article"), content
-    return bool(FURNITURE.search(names)), content
+        return not _within(inside, "article"), content, False
+    if not FURNITURE.search(names) or not FURNITURE.search(names := STATE.sub("", names)):
+        return False, content, False
+    content = any(CONTENT.search(name) and not FURNITURE.search(name) for name in names.split())
+    doubted = content or tag == "article" and not _within(inside, "article")
+    return not doubted, content, doubted
 
 
 def _within(element: Element | None, tag: str) -> bool:
@@ -114,8 +122,7 @@ def parse(page: str) -> Element:
                 here, links = node.parent, 0
         else:
             here = _implied(here, tag)
-            dropped, content = _furniture(tag, attributes, here)
-            child = Element(tag, here, dropped, content)
+            child = Element(tag, here, *_furniture(tag, attributes, here))
             here.parts.append(child)
             here = child
     return root
@@ -174,6 +181,7 @@ def main_text(page: str) -> str:
     Every piece of text passes points for its length and commas to the element that holds
     it, half to the next one out, and so on; points are discounted by the share of linked
     text. If the best container lies in an ``<article>``, the whole article is taken.
+    Elements named both as content and as furniture stay if they hold the best container or few links.
     """
     root, containers = parse(page), []
     _score(root, containers)
@@ -184,9 +192,14 @@ def main_text(page: str) -> str:
     if not root.letters:
         return ""
     best = max(containers, key=value)
-    node = best
-    while node:
-        best, node = (node if node.tag == "article" else best), node.parent
+    around = [best]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    articles = [x for x in around if x.tag == "article"]
+    for node in containers:
+        if node.doubted and node not in around:
+            node.dropped = node.linked >= LINKED * node.letters or bool(articles) and not node.content
+    best = articles[-1] if articles else best
     if best.parent is None or best.tag in ("html", "body"):
         return _text(best)
     floor = max(2.0, value(best) * 0.2)

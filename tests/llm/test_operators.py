@@ -131,6 +131,13 @@ def test_page_keeps_only_the_article():
     assert html.main_text("") == "" and html.main_text("<p>a < b") == "a < b"
 
 
+@pytest.mark.parametrize("start", ['article class="post has-sidebar"', 'article class="sidebar-right"', 'div id="content" class="with-comments"', 'div class="post comments-open"'])
+def test_article_named_like_furniture_stays(start):
+    end = start.split()[0]
+    page = f"<body><div class='post-comments'><p>Reader, says, more.</div><{start}><p>First, long, text.<p>Second.</{end}><div class='post related'><a href=/>Other, post, here</a></div>"
+    assert html.main_text(page) == "First, long, text. Second."
+
+
 def test_secrets_use_up_rejected_matches():
     words = secrets.keyword_automaton()
     # made-up credentials
