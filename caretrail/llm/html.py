@@ -63,7 +63,7 @@ def _furniture(tag: str, attributes: str, inside: Element) -> tuple[bool, bool,
     if tag in ("html", "body", "main"):
         return False, content, False
     if tag == "header":
-        return not _within(inside, "article"), content, False
+        return not (_within(inside, "article") or _within(inside, "main")), content, False
     if not FURNITURE.search(names) or not FURNITURE.search(names := STATE.sub("", names)):
         return False, content, False
     content = any(CONTENT.search(name) and not FURNITURE.search(name) for name in names.split())
@@ -176,11 +176,13 @@ def _text(element: Element) -> str:
 
 
 def main_text(page: str) -> str:
-    """The article of a page: the best scored container and the siblings that belong to it.
+    """The article of a page: the best scored container and what stands beside it.
 
     Every piece of text passes points for its length and commas to the element that holds
     it, half to the next one out, and so on; points are discounted by the share of linked
-    text. If the best container lies in an ``<article>``, the whole article is taken.
+    text. If the best container lies in an ``<article>``, the whole article is taken, otherwise
+    the whole ``<main>`` or element named as content. Beside other elements than ``<article>``
+    and ``<main>``, which mark their own bounds, everything stays but furniture and lists of links.
     Elements named both as content and as furniture stay if they hold the best container or few links.
     """
     root, containers = parse(page), []
@@ -199,21 +201,26 @@ def main_text(page: str) -> str:
     for node in containers:
         if node.doubted and node not in around:
             node.dropped = node.linked >= LINKED * node.letters or bool(articles) and not node.content
-    best = articles[-1] if articles else best
+    places = articles or [x for x in around if x.tag == "main"] or [x for x in around if x.content and x.tag not in ("html", "body")]
+    best = places[-1] if places else best
     if best.parent is None or best.tag in ("html", "body"):
         return _text(best)
     floor = max(2.0, value(best) * 0.2)
-    siblings = [x for x in best.parent.parts if isinstance(x, Element) and not x.dropped]
-    kept = [x for x in siblings if x is best or _belongs(x, best, value(x), floor)]
-    return " ".join(filter(None, map(_text, kept)))
+    counted = [x for x in best.parent.parts if isinstance(x, Element) and (x.doubted or not x.dropped)]
+    letters, linked = best.parent.letters - sum(x.letters for x in counted), best.parent.linked - sum(x.linked for x in counted)
+    bare = best.tag not in ("article", "main") and linked < LINKED * letters
+    kept = Element(best.parent.tag, None)
+    kept.parts = [x for x in best.parent.parts if (bare if isinstance(x, str) else x is best or _belongs(x, best, value(x), floor))]
+    return _text(kept)
 
 
 def _belongs(sibling: Element, best: Element, value: float, floor: float) -> bool:
     """Whether a sibling of the best container is part of the article."""
-    density = sibling.linked / max(sibling.letters, 1)
-    if sibling.tag in ("p", "pre", "blockquote", "h1", "h2", "h3"):
-        return density < 0.25 and sibling.letters > 0
-    return sibling.tag == best.tag and value >= floor and density < 0.25
+    if sibling.dropped or sibling.linked >= LINKED * sibling.letters:
+        return False
+    if best.tag not in ("article", "main") or sibling.tag in ("p", "pre", "blockquote", "h1", "h2", "h3"):
+        return True
+    return sibling.tag == best.tag and value >= floor
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

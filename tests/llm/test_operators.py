@@ -138,6 +138,13 @@ def test_article_named_like_furniture_stays(start):
     assert html.main_text(page) == "First, long, text. Second."
 
 
+@pytest.mark.parametrize("start", ["div", "main", "div class=entry-content"])
+def test_page_without_article_keeps_all_parts(start):
+    parts = "<section><p>Long, first, part, with, many, commas.<p>More, of, it.</section><ul><li>One<li>Two</ul><table><tr><td>Cell</table>bare <b>te</b>xt<section><p>End.</section>"
+    page = f"<body><nav>Menu</nav><{start}>{parts}<ul><li><a href=/>Other page</a></ul></{start.split()[0]}><footer>Imprint</footer>"
+    assert html.main_text(page).removesuffix(" Other page") == "Long, first, part, with, many, commas. More, of, it. One Two Cell bare text End."
+
+
 def test_secrets_use_up_rejected_matches():
     words = secrets.keyword_automaton()
     # made-up credentials
