@@ -7,11 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-#: Longest and shortest context in bytes. A context and its next byte fill 48 bits.
+#: Longest context in bytes, and shortest that is counted in parts. A context and its next byte fill 48 bits.
 ORDER, LEAST = 5, 2
 #: Taken off every count in the trie and given to symbols not yet seen in the context.
 DISCOUNT = 0.35
@@ -65,6 +66,19 @@ def _added(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return joined[at], np.add.reduceat(np.concatenate(counts)[order], at)
 
 
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte follows each other one in the training texts, with a zero byte around each text; bytes of all texts as pair -1."""
+    size, pairs = 0, np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        size += pc.sum(pc.binary_length(table.column("text"))).as_py() or 0
+        for _, texts in _portions(table.filter(table.column("train"))):
+            data = np.frombuffer(b"\0".join([b"", *texts, b""]), np.uint8)
+            pairs += np.bincount(data[:-1].astype(np.uint16) << 8 | data[1:], minlength=1 << 16)
+    found = np.flatnonzero(pairs)
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(pairs[found], size))], ["pair", "n"])
+
+
 def ask(table: pa.Table) -> pa.Table:
     """The distinct words and byte contexts of one block of documents, with their counts in its training texts."""
     trained = table.column("train").to_numpy(zero_copy_only=False)
@@ -103,15 +117,16 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
-def code_lengths(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def code_lengths(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Log10 probability of the last byte of every gram in the context of the bytes before it.
 
     The trie holds the grams with a count, and their endings: a context of one byte less
     counts a symbol once for every longer context in which it is seen. A symbol seen n times
     in a context of T symbols, D of them different, has probability (n - DISCOUNT) / T
     there, and a new one escapes to the next shorter context with DISCOUNT * D / T. There,
-    the symbols already seen in the longer context are excluded from all counts. Behind the
-    shortest context all bytes not seen in it are equally likely.
+    the symbols already seen in the longer context are excluded from all counts. Contexts of
+    one byte and of none have the plain counts of ``pairs``, which holds those of the whole
+    training; behind them, all bytes never seen are equally likely.
     """
     mask = [np.int64((1 << 8 * (k + 1)) - 1) for k in range(ORDER + 1)]
     order = np.argsort(grams[counts > 0])
@@ -119,9 +134,11 @@ def code_lengths(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for k in range(ORDER - 1, LEAST - 1, -1):
         shorter, n = np.unique(level[k + 1][0] & mask[k], return_counts=True)
         level[k] = (shorter, n.astype(float))
+    for k, plain in ((1, pairs), (0, pairs.reshape(256, 256).sum(axis=0))):
+        level[k] = (np.flatnonzero(plain), plain[plain > 0].astype(float))
     out, open_ = np.zeros(len(grams)), np.arange(len(grams))
     longer: tuple = ()
-    for k in range(ORDER, LEAST - 1, -1):
+    for k in range(ORDER, -1, -1):
         keys, n = level[k]
         contexts, own = np.unique(keys >> 8, return_inverse=True)
         total, kinds = np.bincount(own, n, len(contexts)), np.bincount(own, minlength=len(contexts)).astype(float)
@@ -147,11 +164,6 @@ def code_lengths(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _answer_grams(table: pa.Table) -> pa.Table:
-    grams, counts = (table.column(c).to_numpy() for c in ("gram", "total"))
-    return pa.table({"gram": pa.array(grams), "value": pa.array(code_lengths(grams, counts))})
-
-
 def add_up(documents: pa.Table, answers: pa.Table) -> pa.Table:
     """Scores of the documents of one block, from the values of its words and byte contexts."""
     gram, value = answers.column("gram").to_numpy(), answers.column("value").to_numpy()
@@ -196,8 +208,16 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
     is held out. Repeated rows are scored and learned from each; other columns are
     ignored; an empty table gives an empty result.
     """
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
+    texts = documents.select(F.col("text").cast("binary").alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
+    found = dict(texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect())  # 65,537 rows at most
+    blocks = found.pop(-1, 0) // BLOCK_BYTES + 1
+    pairs = np.zeros(1 << 16, np.int64)
+    pairs[np.array(list(found), np.int64)] = list(found.values())
+
+    def answer_grams(table: pa.Table) -> pa.Table:
+        grams, counts = (table.column(c).to_numpy() for c in ("gram", "total"))
+        return pa.table({"gram": pa.array(grams), "value": pa.array(code_lengths(grams, counts, pairs))})
+
     dealt = documents.select(
         "doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(train, F.lit(False)).alias("train"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
@@ -212,7 +232,7 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
     context = F.pmod(F.hash(F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))), F.lit(64 + 4 * blocks))
     trie = (
         counted.where((gram >= 0) & once).select("gram", "total", context.alias("part"))
-        .groupBy("part").applyInArrow(_answer_grams, "gram long, value double")
+        .groupBy("part").applyInArrow(answer_grams, "gram long, value double")
     )
     of_grams = counted.where(gram >= 0).select("block", "gram", "word").join(trie, "gram")
     of_words = counted.where(gram < 0).select("block", "gram", "word", F.log10(F.col("total") + 1).alias("value"))

@@ -6,6 +6,8 @@ import hashlib
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,20 @@ def test_scores_match_word_counts(documents):
     assert ppm.score_texts(documents.limit(0), F.lit(True)).count() == 0
 
 
+def test_byte_after_unseen_context_is_scored_by_its_frequency(spark):
+    table = spark.createDataFrame([(0, "see the bee free the tree"), (1, "qqe"), (2, "qqz"), (3, None)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in ppm.score_texts(table, F.col("doc_id") == 0).collect()}
+    assert scores[1] > scores[2]
+    (pairs,) = ppm.count_pairs(iter([pa.record_batch({"text": [b"tree"], "train": [True]})]))
+    assert dict(zip(*pairs.to_pydict().values())) == {ord("t"): 1, 0x7472: 1, 0x7265: 1, 0x6565: 1, 0x6500: 1, -1: 4}
+    plain = np.zeros(1 << 16, np.int64)
+    plain[pairs["pair"].to_numpy()[:-1]] = pairs["n"].to_numpy()[:-1]
+    known = ppm.events([b"tree"]).view(np.int64)
+    after = (0x7171717265 << 8) + np.arange(256)
+    values = ppm.code_lengths(np.append(known, after), np.append(np.ones(len(known), int), np.zeros(256, int)), plain)
+    assert (10 ** values[len(known):]).sum() == pytest.approx(1)
+
+
 def test_simhash_links_what_brute_force_links(documents):
     rows = simhash.near_duplicates(documents).collect()
     prints = {r.doc_id: r.fp & (2**64 - 1) for r in rows}
