@@ -24,12 +24,13 @@ from caretrail.schema import (
     BRONZE_COLUMNS,
     SILVER_COLUMNS,
     bronze_schema,
+    malformed_schema,
     outcomes_schema,
     rates_schema,
     silver_schema,
     trends_schema,
 )
-from caretrail.sources.feed import read_csv_folder, require_columns, require_rows
+from caretrail.sources.feed import check_csv_records, csv_records, landed_fields, malformed_records, require_columns, require_rows
 from caretrail.sources.storage import (
     Warehouse,
     append_table,
@@ -40,6 +41,7 @@ from caretrail.sources.storage import (
 )
 
 BRONZE_TABLE = "bronze.patient_raw"
+MALFORMED_TABLE = "bronze.malformed_records"
 SILVER_TABLE = "silver.patient_clean"
 TRENDS_TABLE = "gold.admission_trends"
 RATES_TABLE = "gold.readmission_rates"
@@ -131,16 +133,24 @@ def ingest_admissions(
 def ingest_csv_folder(spark: SparkSession, folder: str, warehouse: Warehouse, ingested_at: Instant = None) -> int:
     """Append the records of a folder of CSV files to bronze; returns how many were new.
 
-    Lines that bronze holds already are left out, so the job can be run again after
-    new files landed or after it was stopped half-way.
+    Records with too few or too many fields are kept apart, whole, in a table beside
+    bronze (``bronze.malformed_records``), as they hold raw personal data too. What either
+    table holds already is left out, so the job can be run again after new files landed or
+    after it was stopped half-way.
     """
-    landed = read_csv_folder(spark, folder)
-    if path_exists(spark, warehouse.path(BRONZE_TABLE)):
-        stored = read_layer(spark, warehouse, BRONZE_TABLE).select("source_file", "line_no")
-        landed = landed.join(stored, ["source_file", "line_no"], "left_anti")
-        if landed.isEmpty():
-            return 0
-    return ingest_admissions(spark, landed, warehouse, ingested_at)
+    records = check_csv_records(csv_records(spark, folder))
+
+    def unknown(rows: DataFrame, table: str) -> DataFrame:
+        if not path_exists(spark, warehouse.path(table)):
+            return rows
+        stored = spark.read.schema("source_file string, line_no int").parquet(warehouse.path(table))
+        return rows.join(stored, ["source_file", "line_no"], "left_anti")
+
+    append_table(unknown(malformed_records(records), MALFORMED_TABLE), warehouse.path(MALFORMED_TABLE))
+    register_table(spark, warehouse.catalog_name(MALFORMED_TABLE), warehouse.path(MALFORMED_TABLE), malformed_schema(),
+                   database_location=warehouse.database_path("bronze"))
+    landed = unknown(landed_fields(records), BRONZE_TABLE)
+    return 0 if landed.isEmpty() else ingest_admissions(spark, landed, warehouse, ingested_at)
 
 
 # ---------------------------------------------------------------- silver

@@ -71,6 +71,18 @@ def bronze_schema() -> T.StructType:
     )
 
 
+def malformed_schema() -> T.StructType:
+    """CSV records whose number of fields differs from their file's header."""
+    return T.StructType(
+        [
+            T.StructField("source_file", T.StringType()),
+            T.StructField("line_no", T.IntegerType()),
+            T.StructField("field_count", T.IntegerType()),
+            T.StructField("fields", T.ArrayType(T.StringType())),
+        ]
+    )
+
+
 SILVER_COLUMNS = [
     "first_name",
     "last_name",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,39 +86,43 @@ def read_landed_csv(
     return df
 
 
-def csv_records(spark: SparkSession, folder: str, width: int = 64) -> DataFrame:
+# One field of a CSV record after its comma: quoted (quotes inside are doubled) or plain up to the next comma.
+CSV_FIELD = r'(?s),("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+
+
+def csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every CSV file below ``folder``: ``source_file, line_no, header, values``.
 
-    ``line_no`` is the record's position in its file; the header record is 1. Quoted
-    fields may span lines, so a file is read by one task, in order. ``width`` is the
-    number of fields read from a record.
+    ``line_no`` is the record's position in its file; the header record is 1. A record may
+    have any number of fields, and all of them are in ``values``, empty ones as NULL. Quoted
+    fields may span lines, so a file is read by one task, in order.
     """
-    fields = [f"_{i}" for i in range(width)]
+    # read as one column, a record with more fields keeps its text in the column for corrupt records
     records = (
-        spark.read.schema(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+        spark.read.schema("only string, record string")
+        .option("columnNameOfCorruptRecord", "record")
         .option("recursiveFileLookup", "true")
         .option("multiLine", "true")
         .option("escape", '"')
         .csv(folder)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("_row"),
-            F.array(*fields).alias("values"),
-        )
     )
-    file = Window.partitionBy("source_file")
-    names = F.transform(F.min_by("values", "_row").over(file), lambda name: F.trim(F.translate(name, "\ufeff", "")))
-    return records.select(
-        "source_file", (F.col("_row") - F.min("_row").over(file) + 1).cast("int").alias("line_no"), names.alias("header"), "values"
+    unquoted = F.transform(
+        F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(CSV_FIELD), F.lit(1)),
+        lambda x: F.when(x.startswith('"') & x.endswith('"') & (F.length(x) > 1), F.replace(F.substr(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x),
     )
+    fields = F.when(F.col("record").isNull(), F.array("only")).otherwise(unquoted)
+    records = records.select(
+        F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("_row"),
+        F.transform(fields, lambda x: F.nullif(x, F.lit(""))).alias("values"),
+    )
+    names = F.transform(F.min_by("values", "_row"), lambda name: F.trim(F.translate(name, "\ufeff", "")))
+    headers = records.groupBy("source_file").agg(names.alias("header"), F.min("_row").alias("_first"))
+    line = (F.col("_row") - F.col("_first") + 1).cast("int")
+    return records.join(headers, "source_file").select("source_file", line.alias("line_no"), "header", "values")
 
 
-def read_csv_folder(spark: SparkSession, folder: str, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """The fifteen text fields of every record below ``folder``, with file and line.
-
-    Fields are found by the names in their own file's header, in any order. Raises
-    ``ValueError`` if a file lacks a required column or the folder holds no record.
-    """
-    records = csv_records(spark, folder)
+def check_csv_records(records: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Raise ``ValueError`` if a file lacks a required column or no file holds a record."""
     complete = F.forall(F.array(*map(F.lit, required)), lambda name: F.array_contains(F.array_compact("header"), name))
     found = records.agg(
         F.count_if(F.col("line_no") > 1).alias("records"), F.min(F.when(~complete, F.col("source_file"))).alias("lacking")
@@ -126,13 +130,26 @@ def read_csv_folder(spark: SparkSession, folder: str, required: Sequence[str] =
     if found.lacking:
         raise ValueError(f"{found.lacking} lacks one of the required columns: {', '.join(required)}")
     if not found.records:
-        raise ValueError(f"no records below {folder}: nothing to ingest")
+        raise ValueError("the folder holds no records: nothing to ingest")
+    return records
 
+
+def landed_fields(records: DataFrame) -> DataFrame:
+    """The fifteen text fields of :func:`csv_records` that have as many fields as their file's header.
+
+    Fields are found by the names in the header, in any order.
+    """
     def value(name: str) -> Column:
-        at = F.array_position("header", F.lit(name))
-        return F.nullif(F.get("values", (at - 1).cast("int")), F.lit("")).alias(name)
+        return F.get("values", (F.array_position("header", F.lit(name)) - 1).cast("int")).alias(name)
+
+    whole = records.where((F.col("line_no") > 1) & (F.size("values") == F.size("header")))
+    return whole.select("source_file", "line_no", *map(value, RAW_FIELDS))
+
 
-    return records.where("line_no > 1").select("source_file", "line_no", *map(value, RAW_FIELDS))
+def malformed_records(records: DataFrame) -> DataFrame:
+    """Records with more or fewer fields than their file's header, with all their fields."""
+    bad = records.where((F.col("line_no") > 1) & (F.size("values") != F.size("header")))
+    return bad.select("source_file", "line_no", F.size("values").alias("field_count"), F.col("values").alias("fields"))
 
 
 def landed_headers(spark: SparkSession, path: str) -> DataFrame:

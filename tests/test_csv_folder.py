@@ -2,7 +2,8 @@
 
 import pytest
 
-from caretrail.plans.layers import BRONZE_TABLE, ingest_csv_folder, read_layer
+from caretrail.plans.layers import BRONZE_TABLE, MALFORMED_TABLE, ingest_csv_folder, read_layer
+from caretrail.schema import REQUIRED_COLUMNS
 from caretrail.sources.storage import Warehouse
 
 FILE = 'patient_id,admission_date,department,hospital_id,diagnosis_desc\nP1,2024-01-02,ICU,H1,"a ""b"",\nc"\nP2,,ICU,H1,\n'
@@ -33,3 +34,31 @@ def test_bad_folder_is_refused_before_writing(spark, tmp_path, text, message):
     with pytest.raises(ValueError, match=message):
         ingest_csv_folder(spark, str(tmp_path / "landing"), Warehouse(str(tmp_path / "warehouse"), "csv_test_"))
     assert not (tmp_path / "warehouse").exists()
+
+
+def test_fields_in_any_column_arrive(spark, tmp_path):
+    names = [f"extra_{i}" for i in range(100)]
+    for name, at in zip([*REQUIRED_COLUMNS, "diagnosis_desc"], (99, 0, 70, 64, 63)):
+        names[at] = name
+    values = {"patient_id": "P9", "admission_date": "2024-02-03", "department": "ICU", "hospital_id": "H9", "diagnosis_desc": "note"}
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "wide.csv").write_text(",".join(names) + "\n" + ",".join(values.get(n, "x") for n in names))
+    warehouse = Warehouse(str(tmp_path / "warehouse"), "csv_wide_")
+    assert ingest_csv_folder(spark, str(tmp_path / "landing"), warehouse) == 1
+    assert stored(spark, warehouse) == [("P9", "2024-02-03", "ICU", "H9", "note", 2)]
+
+
+def test_records_of_another_width_are_set_aside_whole(spark, tmp_path):
+    # made-up records: too short, too long with a quoted comma and line break, one field only, blank, well-formed
+    lines = ['P1,2024-01-02,ICU', 'P2,2024-01-02,ICU,H1,"a,""b""\n",,', '"P,3"', "", "P4,2024-01-02,ICU,H1,", ",2024-01-02,ICU,H1,"]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.csv").write_text("\n".join([FILE.split("\n")[0], *lines]))
+    warehouse = Warehouse(str(tmp_path / "warehouse"), "csv_bad_")
+    assert [ingest_csv_folder(spark, str(tmp_path / "landing"), warehouse) for _ in range(2)] == [2, 0]
+    assert stored(spark, warehouse) == [(None, "2024-01-02", "ICU", "H1", None, 6), ("P4", "2024-01-02", "ICU", "H1", None, 5)]
+    bad = spark.table(warehouse.catalog_name(MALFORMED_TABLE)).orderBy("line_no").collect()
+    assert [(r.line_no, r.field_count, r.fields) for r in bad] == [
+        (2, 3, ["P1", "2024-01-02", "ICU"]),
+        (3, 7, ["P2", "2024-01-02", "ICU", "H1", 'a,"b"\n', None, None]),
+        (4, 1, ["P,3"]),
+    ]
