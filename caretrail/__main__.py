@@ -94,7 +94,7 @@ def main(argv: list[str] | None = None) -> int:
         spark = _session(args.checkpoint_dir)
         landed, policy = inputs.feed(spark, args.tables_dir, spread=False), inputs.policy(spark, args.tables_dir)
         run = daily.next_daily_run(spark, landed, Warehouse(args.warehouse_dir), policy, args.run_id)
-        print(f"{run.ingested} rows ingested, {run.silver.silver} stays in silver")
+        print(f"{run.ingested} rows ingested, {run.silver} stays in silver")
         return 0
 
     spark = _session(None)

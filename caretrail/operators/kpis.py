@@ -8,6 +8,8 @@ aggregation, over at most one row per group and period.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def mean_stay() -> Column:
     return F.round(F.avg(F.col("length_of_stay_days").cast("double")), 2)
 
 
+def stay_sums() -> list[Column]:
+    """Sum and number of known stay lengths; they add up over groups and give the exact mean."""
+    days = F.col("length_of_stay_days")
+    return [F.sum(days.cast("double")).alias("los_sum"), F.count(days).alias("los_n")]
+
+
 def distinct_diagnoses() -> Column:
     """Exact, case-sensitive count of distinct non-NULL codes."""
     return F.count_distinct("diagnosis_code")
@@ -55,42 +63,57 @@ def previous_period(
     return df.withColumn(name, F.lag(value, 1).over(w))
 
 
+MONTH_KEYS = ["hospital_id", "department", "admission_year", "admission_month"]
+WARD_KEYS = ["hospital_id", "department"]
+OUTCOME_KEYS = ["diagnosis_code", "diagnosis_desc", "department"]
+
+
+def monthly_admissions(silver: DataFrame) -> DataFrame:
+    """Admissions, mean stay and distinct diagnoses per hospital, department and calendar month."""
+    return calendar_parts(silver).groupBy(*MONTH_KEYS).agg(
+        count_admissions().alias("total_admissions"),
+        mean_stay().alias("avg_length_of_stay"),
+        distinct_diagnoses().alias("unique_diagnoses"),
+    )
+
+
+def trends_from(monthly: DataFrame, at: Instant = None) -> DataFrame:
+    """Trends from monthly measures: each month beside the previous one that has data."""
+    order = ["admission_year", "admission_month"]
+    trends = previous_period(monthly, "total_admissions", WARD_KEYS, order, "prev_month_admissions")
+    growth = growth_pct("total_admissions", "prev_month_admissions")
+    return stamp_kpi(trends.withColumn("mom_growth_pct", growth), at).select(*TRENDS_COLUMNS)
+
+
+def rates_from(counts: DataFrame, at: Instant = None) -> DataFrame:
+    """Readmission rates and risk bands from ``total_patients`` and ``readmitted_patients`` per ward."""
+    rates = counts.withColumn("readmission_rate_pct", rate_pct("readmitted_patients", "total_patients"))
+    return stamp_kpi(rates.withColumn("risk_category", risk_band("readmission_rate_pct")), at).select(*RATES_COLUMNS)
+
+
+def outcomes_from(measures: DataFrame, at: Instant = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Outcome scores from ``total_cases``, ``readmissions`` and the sum and number of known stay lengths.
+
+    Columns named in ``keep`` stay behind the others.
+    """
+    mean = F.round(F.try_divide("los_sum", F.col("los_n").cast("double")), 2)
+    outcomes = measures.withColumns({"avg_los_days": mean, "outcome_score": outcome_score("readmissions", "total_cases")})
+    return stamp_kpi(outcomes.withColumn("outcome_category", outcome_band("outcome_score")), at).select(*OUTCOMES_COLUMNS, *keep)
+
+
 def admission_trends(silver: DataFrame, at: Instant = None) -> DataFrame:
     """Monthly admissions, mean stay and distinct diagnoses per hospital and department.
 
     The previous month is the previous month *with data* for the same hospital and
     department; growth is NULL on the first month.
     """
-    monthly = (
-        calendar_parts(silver)
-        .groupBy("hospital_id", "department", "admission_year", "admission_month")
-        .agg(
-            count_admissions().alias("total_admissions"),
-            mean_stay().alias("avg_length_of_stay"),
-            distinct_diagnoses().alias("unique_diagnoses"),
-        )
-    )
-    with_prev = previous_period(
-        monthly, "total_admissions", ["hospital_id", "department"], ["admission_year", "admission_month"],
-        "prev_month_admissions",
-    )
-    return stamp_kpi(
-        with_prev.withColumn(
-            "mom_growth_pct", growth_pct("total_admissions", "prev_month_admissions")
-        ),
-        at,
-    ).select(*TRENDS_COLUMNS)
+    return trends_from(monthly_admissions(silver), at)
 
 
 def readmission_rates(silver: DataFrame, at: Instant = None, ordered: bool = True) -> DataFrame:
     """Share of stays flagged as readmissions per hospital and department, with a risk band."""
-    rates = (
-        silver.groupBy("hospital_id", "department")
-        .agg(count_admissions().alias("total_patients"), count_flagged().alias("readmitted_patients"))
-        .withColumn("readmission_rate_pct", rate_pct("readmitted_patients", "total_patients"))
-        .withColumn("risk_category", risk_band("readmission_rate_pct"))
-    )
-    out = stamp_kpi(rates, at).select(*RATES_COLUMNS)
+    counts = silver.groupBy(*WARD_KEYS).agg(count_admissions().alias("total_patients"), count_flagged().alias("readmitted_patients"))
+    out = rates_from(counts, at)
     return sort_by_rate(out) if ordered else out
 
 
@@ -105,17 +128,10 @@ def sort_by_rate(rates: DataFrame) -> DataFrame:
 
 def treatment_outcomes(silver: DataFrame, at: Instant = None, ordered: bool = True) -> DataFrame:
     """Cases, mean stay, flagged readmissions and outcome score per code, description, department."""
-    outcomes = (
-        silver.groupBy("diagnosis_code", "diagnosis_desc", "department")
-        .agg(
-            count_admissions().alias("total_cases"),
-            mean_stay().alias("avg_los_days"),
-            count_flagged().alias("readmissions"),
-        )
-        .withColumn("outcome_score", outcome_score("readmissions", "total_cases"))
-        .withColumn("outcome_category", outcome_band("outcome_score"))
+    measures = silver.groupBy(*OUTCOME_KEYS).agg(
+        count_admissions().alias("total_cases"), count_flagged().alias("readmissions"), *stay_sums()
     )
-    out = stamp_kpi(outcomes, at).select(*OUTCOMES_COLUMNS)
+    out = outcomes_from(measures, at)
     return sort_by_cases(out) if ordered else out
 
 
@@ -276,59 +292,28 @@ def readmission_rates_rollup(silver: DataFrame) -> DataFrame:
 def kpi_cube(silver: DataFrame) -> DataFrame:
     """One pre-aggregate from which all three gold tables follow.
 
-    Grain: hospital, department, year, month, code, description. Stay lengths are
-    kept as a double sum and a count, which reproduce the mean exactly (integer
-    sums are exact in double), and every count adds up across the grain.
+    Grain: hospital, department, year, month, code, description. Every measure adds up
+    across the grain.
     """
     return (
         calendar_parts(silver)
-        .groupBy(
-            "hospital_id", "department", "admission_year", "admission_month",
-            "diagnosis_code", "diagnosis_desc",
-        )
-        .agg(
-            count_admissions().alias("n"),
-            F.sum(F.col("length_of_stay_days").cast("double")).alias("los_sum"),
-            F.count("length_of_stay_days").alias("los_n"),
-            count_flagged().alias("flagged"),
-        )
+        .groupBy(*MONTH_KEYS, "diagnosis_code", "diagnosis_desc")
+        .agg(count_admissions().alias("n"), count_flagged().alias("flagged"), *stay_sums())
     )
 
 
-def _cube_mean() -> Column:
-    return F.round(F.try_divide(F.sum("los_sum"), F.sum("los_n").cast("double")), 2)
-
-
 def gold_from_cube(cube: DataFrame, at: Instant = None) -> dict[str, DataFrame]:
     """The three gold tables (trends, rates, outcomes) from :func:`kpi_cube`, unordered."""
-    monthly = cube.groupBy("hospital_id", "department", "admission_year", "admission_month").agg(
+    sums = [F.sum("los_sum").alias("los_sum"), F.sum("los_n").alias("los_n")]
+    monthly = cube.groupBy(*MONTH_KEYS).agg(
         F.sum("n").alias("total_admissions"),
-        _cube_mean().alias("avg_length_of_stay"),
-        F.count_distinct("diagnosis_code").alias("unique_diagnoses"),
+        F.round(F.try_divide(F.sum("los_sum"), F.sum("los_n").cast("double")), 2).alias("avg_length_of_stay"),
+        distinct_diagnoses().alias("unique_diagnoses"),
     )
-    trends = stamp_kpi(
-        previous_period(
-            monthly, "total_admissions", ["hospital_id", "department"], ["admission_year", "admission_month"],
-            "prev_month_admissions",
-        ).withColumn("mom_growth_pct", growth_pct("total_admissions", "prev_month_admissions")),
-        at,
-    ).select(*TRENDS_COLUMNS)
-    rates = stamp_kpi(
-        cube.groupBy("hospital_id", "department")
-        .agg(F.sum("n").alias("total_patients"), F.sum("flagged").alias("readmitted_patients"))
-        .withColumn("readmission_rate_pct", rate_pct("readmitted_patients", "total_patients"))
-        .withColumn("risk_category", risk_band("readmission_rate_pct")),
-        at,
-    ).select(*RATES_COLUMNS)
-    outcomes = stamp_kpi(
-        cube.groupBy("diagnosis_code", "diagnosis_desc", "department")
-        .agg(
-            F.sum("n").alias("total_cases"),
-            _cube_mean().alias("avg_los_days"),
-            F.sum("flagged").alias("readmissions"),
-        )
-        .withColumn("outcome_score", outcome_score("readmissions", "total_cases"))
-        .withColumn("outcome_category", outcome_band("outcome_score")),
-        at,
-    ).select(*OUTCOMES_COLUMNS)
-    return {"admission_trends": trends, "readmission_rates": rates, "treatment_outcomes": outcomes}
+    counts = cube.groupBy(*WARD_KEYS).agg(F.sum("n").alias("total_patients"), F.sum("flagged").alias("readmitted_patients"))
+    measures = cube.groupBy(*OUTCOME_KEYS).agg(F.sum("n").alias("total_cases"), F.sum("flagged").alias("readmissions"), *sums)
+    return {
+        "admission_trends": trends_from(monthly, at),
+        "readmission_rates": rates_from(counts, at),
+        "treatment_outcomes": outcomes_from(measures, at),
+    }

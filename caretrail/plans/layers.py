@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from caretrail.functions.dates import utc_timestamp
 from caretrail.operators import kpis
 from caretrail.operators.cleaning import Instant, drop_incomplete, normalize_fields, stamp_clean, with_length_of_stay
-from caretrail.operators.clustering import zorder_cluster
+from caretrail.operators.clustering import cluster_rows
 from caretrail.operators.dedup import STAY_KEY, feed_to_bronze, keep_latest
 from caretrail.operators.masking import DEFAULT_POLICY, MaskRule, apply_mask_policy
 from caretrail.schema import (
@@ -257,7 +257,7 @@ def cluster_table(
     n_files = max(1, -(-rows // rows_per_file))
     if spec.partition_by:
         n_files = max(n_files, spark.sparkContext.defaultParallelism)
-    clustered = zorder_cluster(stored, spec.cluster_by, spec.partition_by, n_files=n_files)
+    clustered = cluster_rows(stored, spec.cluster_by, spec.partition_by, n_files)
     counted, obs = _counted(clustered, spec.table + "_clustered")
     overwrite_table(counted, target_path, spec.partition_by, rebalance=False)
     return int(obs.get["rows"])
@@ -276,7 +276,7 @@ def write_clustered(
     n_files = max(1, -(-rows // rows_per_file))
     if spec.partition_by:
         n_files = max(n_files, spark.sparkContext.defaultParallelism)
-    clustered = zorder_cluster(frame, spec.cluster_by, spec.partition_by, n_files=n_files)
+    clustered = cluster_rows(frame, spec.cluster_by, spec.partition_by, n_files)
     counted, obs = _counted(clustered, spec.table)
     overwrite_table(counted, path, spec.partition_by, rebalance=False)
     return int(obs.get["rows"])
@@ -293,7 +293,7 @@ def refresh_gold(
 
     Silver is scanned once into a small cube from which all three tables follow.
     With ``cluster`` each table is written range-partitioned and sorted on its
-    lookup keys (Z-order for two keys); without it, in plain partitioned layout.
+    lookup keys; without it, in plain partitioned layout.
     """
     run_at = at if at is not None else now_utc()
     result = GoldResult(run_at)

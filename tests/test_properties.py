@@ -11,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from caretrail.operators.clustering import zorder_cluster
+from caretrail.operators.clustering import cluster_rows
 from caretrail.operators.dedup import keep_latest, latest_first
 from caretrail.plans import messages, records, reports
 
@@ -63,16 +63,13 @@ def test_keep_latest_is_order_free_and_idempotent(spark, rows):
     assert once.count() == df.select("patient_id", "admission_date").distinct().count()
 
 
-def test_zorder_keeps_every_row(spark):
+def test_clustering_keeps_every_row_and_narrows_files(spark):
     data = [(f"H{i % 7}", f"D{i % 5}", i % 3, float(i)) for i in range(400)]
     df = spark.createDataFrame(data, "hospital_id string, department string, k int, x double")
-    clustered = zorder_cluster(df, ["hospital_id", "department"], n_files=4)
+    clustered = cluster_rows(df, ["hospital_id", "department"], [], 4)
     assert _rows(clustered) == _rows(df)
-    by_file = clustered.withColumn("_p", F.spark_partition_id()).groupBy("_p").agg(
-        F.countDistinct("hospital_id").alias("h"), F.countDistinct("department").alias("d")
-    )
-    # Each of the four files covers a box of key space, not every combination.
-    assert all(r.h * r.d < 35 for r in by_file.collect())
+    by_file = clustered.withColumn("_p", F.spark_partition_id()).groupBy("_p").agg(F.countDistinct("hospital_id").alias("h"))
+    assert all(r.h <= 4 for r in by_file.collect())
 
 
 def test_no_python_evaluation_in_report_plans(spark, small_dir):
