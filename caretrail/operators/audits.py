@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.dates import utc_date, utc_timestamp
+from caretrail.operators.graph import connected_components
 from caretrail.operators.masking import MaskRule
 from caretrail.sources.hl7 import field, has_segment, segment
 
@@ -142,28 +143,14 @@ def identity_keys(feed: DataFrame) -> DataFrame:
 def link_records(feed: DataFrame) -> DataFrame:
     """Connected components of patient ids linked by shared identity keys.
 
-    Min-label propagation over the (id, key) membership: each round, every key
-    takes the smallest label among its ids and every id the smallest label among
-    its keys. Links are never expanded into id pairs, so a key shared by many ids
-    costs one row per id. Labels are checkpointed each round (lineage stays
-    short; a lost executor recomputes one round), and rounds repeat until no
-    label changes.
+    Every id is linked to the smallest id with the same key, so a key shared by many
+    ids costs one link per id, never one per pair.
     """
-    membership = identity_keys(feed).persist()
+    membership = identity_keys(feed)
+    hubs = membership.groupBy("key").agg(F.min("node").alias("hub"))
+    groups = connected_components(membership.join(hubs, "key"), "node", "hub")
     nodes = feed.where(F.col("patient_id").isNotNull()).select(F.sha2("patient_id", 256).alias("node")).distinct()
-    labels = nodes.withColumn("label", F.col("node")).checkpoint()
-    moved = 1
-    while moved:
-        key_label = membership.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = membership.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("offered"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("label", F.coalesce("offered", "label")).alias("label"), (F.col("offered") < F.col("label")).alias("_moved"))
-            .checkpoint()
-        )
-        moved = updated.where(F.coalesce(F.col("_moved"), F.lit(False))).limit(1).count()
-        labels = updated.select("node", "label")
-    membership.unpersist()
+    labels = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("label")).checkpoint()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("patient_id"), F.col("label").alias("cluster_id"), "cluster_size"
