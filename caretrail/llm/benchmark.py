@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.llm.documents import without
+
 #: Words in a template window.
 WINDOW = 5
 #: Share of a question's windows from which on a document counts as leaking it.
@@ -125,11 +127,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark question; cases are handled as in :func:`find_leaks`."""
-    leaks = find_leaks(documents, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    rows = documents.withColumn("_text_hash", F.xxhash64("text"))
-    leaked = rows["doc_id"].eqNullSafe(leaks["_id"]) & (rows["_text_hash"] == leaks["_hash"])
-    return rows.join(leaks, leaked, "left_anti").select(*documents.columns)
+    """The documents that hold no benchmark question, columns unchanged; cases are handled as in :func:`find_leaks`."""
+    return without(documents, find_leaks(documents, benchmark))
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

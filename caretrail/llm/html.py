@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+NAME = re.compile(r"(/?)([a-zA-Z][^\s/>]*)")
+QUOTE_OR_END = re.compile("[>\"']")
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 #: Elements whose content is raw text and never shown.
 RAW = frozenset(("script", "style", "template", "noscript", "textarea", "title", "svg", "math", "iframe", "object", "canvas", "xmp"))
+#: Raw elements that may close themselves.
+FOREIGN = frozenset(("svg", "math"))
 #: Elements that never hold main text.
 DROPPED = frozenset(("nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "datalist", "fieldset"))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,13 +46,15 @@ HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 class Element:
     """A block element: its parts are texts and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "letters", "linked", "points", "content", "doubted")
+    __slots__ = ("tag", "parent", "parts", "dropped", "letters", "linked", "points", "content", "doubted", "in_article", "in_main")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False, content: bool = False, doubted: bool = False):
         self.tag, self.parent, self.dropped, self.content, self.doubted = tag, parent, dropped, content, doubted
         self.parts: list = []
         self.letters = self.linked = 0
         self.points = 0.0
+        self.in_article = tag == "article" or bool(parent and parent.in_article)
+        self.in_main = tag == "main" or bool(parent and parent.in_main)
 
 
 def _furniture(tag: str, attributes: str, inside: Element) -> tuple[bool, bool, bool]:
@@ -63,26 +69,48 @@ def _furniture(tag: str, attributes: str, inside: Element) -> tuple[bool, bool,
     if tag in ("html", "body", "main"):
         return False, content, False
     if tag == "header":
-        return not (_within(inside, "article") or _within(inside, "main")), content, False
+        return not (inside.in_article or inside.in_main), content, False
     if not FURNITURE.search(names) or not FURNITURE.search(names := STATE.sub("", names)):
         return False, content, False
     content = any(CONTENT.search(name) and not FURNITURE.search(name) for name in names.split())
-    doubted = content or tag == "article" and not _within(inside, "article")
+    doubted = content or tag == "article" and not inside.in_article
     return not doubted, content, doubted
 
 
-def _within(element: Element | None, tag: str) -> bool:
-    while element:
-        if element.tag == tag:
-            return True
-        element = element.parent
-    return False
+class Tokens:
+    """Finds the markup of a page in one pass: no part of the page is searched again after a search that failed."""
+
+    def __init__(self, page: str):
+        self.page, self.closed = page, {'"': True, "'": True, ">": True}
+
+    def find(self, what: str, at: int) -> int:
+        """Place of a quote or ``>`` from ``at`` on, or -1, which then holds for the rest of the page."""
+        found = self.page.find(what, at) if self.closed[what] else -1
+        self.closed[what] = found >= 0
+        return found
+
+    def tag_end(self, at: int) -> int:
+        """Place of the ``>`` that ends a tag, outside quotes; a quote that is never closed counts as a letter."""
+        while self.closed[">"]:
+            found = QUOTE_OR_END.search(self.page, at)
+            if not found:
+                self.closed[">"] = False
+            elif found[0] == ">":
+                return found.start()
+            else:
+                end = self.find(found[0], found.end())
+                at = found.end() if end < 0 else end + 1
+        return -1
 
 
 def parse(page: str) -> Element:
-    """Tree of block elements; missing end tags are supplied as browsers do for paragraphs, items and cells."""
+    """Tree of block elements; missing end tags are supplied as browsers do for paragraphs, items and cells.
+
+    Takes time in proportion to the page, however broken its markup is.
+    """
     root = here = Element("root", None)
-    links = at = 0
+    tokens, open_tags = Tokens(page), Counter()
+    links = said = at = 0
     size = len(page)
 
     def say(text: str) -> None:
@@ -93,49 +121,73 @@ def parse(page: str) -> Element:
             here.letters += n
             here.linked += n if links else 0
 
-    while at < size:
-        found = TOKEN.search(page, at)
-        if not found:
-            say(page[at:])
-            break
-        say(page[at : found.start()])
-        at = found.end()
-        closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
-        if not tag:
-            if found[0].startswith("<![CDATA["):
-                say(found[0][9:].removesuffix("]]>"))
-        elif tag == "a":
-            links = 0 if closing else 1
-        elif tag in RAW and not closing:
-            if not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-                at = end.end() if end else size
-        elif tag in ("br", "hr"):
-            here.parts.append(" ")
-        elif tag in VOID or tag not in BLOCKS:
-            continue
-        elif closing:
-            node = here
-            while node and node.tag != tag:
-                node = node.parent
-            if node:
-                here, links = node.parent, 0
+    def leave(element: Element) -> Element:
+        open_tags[element.tag] -= 1
+        return element.parent
+
+    while (start := page.find("<", at)) >= 0:
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 2)
+            at = size if end < 0 else end + 3
+            say(page[said:start])
+        elif page.startswith("<![CDATA[", start):
+            end = page.find("]]>", start)
+            at = size if end < 0 else end + 3
+            say(page[said:start])
+            say(page[start + 9 : size if end < 0 else end])
+        elif page.startswith(("<!", "<?"), start):
+            end = tokens.find(">", start)
+            if end < 0:
+                at = start + 2
+                continue
+            at = end + 1
+            say(page[said:start])
         else:
-            here = _implied(here, tag)
-            child = Element(tag, here, *_furniture(tag, attributes, here))
-            here.parts.append(child)
-            here = child
+            name = NAME.match(page, start + 1)
+            end = tokens.tag_end(name.end()) if name else -1
+            if end < 0:
+                at = name.end() if name else start + 1
+                continue
+            say(page[said:start])
+            at = end + 1
+            closing, tag, attributes = name[1], name[2].lower(), page[name.end() : end]
+            if tag == "a":
+                links = 0 if closing else 1
+            elif tag in RAW and not closing:
+                if not (tag in FOREIGN and attributes.endswith("/")):
+                    close = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(page, at)
+                    end = tokens.find(">", close.end()) if close else -1
+                    at = size if end < 0 else end + 1
+            elif tag in ("br", "hr"):
+                here.parts.append(" ")
+            elif tag in VOID or tag not in BLOCKS:
+                pass
+            elif closing:
+                if open_tags[tag] > 0:
+                    while here.tag != tag:
+                        here = leave(here)
+                    here, links = leave(here), 0
+            else:
+                for _ in range(_implied(here, tag)):
+                    here = leave(here)
+                child = Element(tag, here, *_furniture(tag, attributes, here))
+                here.parts.append(child)
+                here = child
+                open_tags[tag] += 1
+        said = at
+    say(page[said:])
     return root
 
 
-def _implied(here: Element, tag: str) -> Element:
-    """The parent of a new element, after closing what its start tag ends."""
+def _implied(here: Element, tag: str) -> int:
+    """How many open elements a start tag ends before its own begins."""
+    n = 0
     if here.tag == "p" or here.tag in ("h1", "h2", "h3", "h4", "h5", "h6") and tag in ("p", "div", "article", "section", "ul", "ol"):
-        here = here.parent
+        here, n = here.parent, 1
     ends = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}.get(tag, ())
     while here.tag in ends:
-        here = here.parent
-    return here
+        here, n = here.parent, n + 1
+    return n
 
 
 def _score(element: Element, containers: list[Element]) -> tuple[int, int]:
@@ -197,9 +249,9 @@ def main_text(page: str) -> str:
     around = [best]
     while around[-1].parent:
         around.append(around[-1].parent)
-    articles = [x for x in around if x.tag == "article"]
+    articles, holders = [x for x in around if x.tag == "article"], set(around)
     for node in containers:
-        if node.doubted and node not in around:
+        if node.doubted and node not in holders:
             node.dropped = node.linked >= LINKED * node.letters or bool(articles) and not node.content
     places = articles or [x for x in around if x.tag == "main"] or [x for x in around if x.content and x.tag not in ("html", "body")]
     best = places[-1] if places else best

@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.llm.documents import packed
+
 #: Sites from which on a line counts as boilerplate.
 MIN_SITES = 5
+#: Lines up to this number (under 50 bytes each) are sent to every executor, so that the copies of a
+#: common line needn't meet in one task; beyond it they are joined by a shuffle.
+MOST_SENT = 500_000
 #: Base-2 logarithm of the registers of a sketch; its relative standard error is about 1.04 / 2 ** (LG / 2).
 LG_REGISTERS = 11
 
 
+def _sent(lines: DataFrame) -> DataFrame:
+    """Stored rows of few columns, marked for a broadcast if they are few."""
+    return F.broadcast(lines) if lines.count() <= MOST_SENT else lines
+
+
 def line_hash(line: Column) -> Column:
     """Hash of a line without outer white space; NULL if nothing is left."""
     bare = F.btrim(line, F.lit(" \t\r\f\v"))
@@ -35,7 +45,7 @@ def spread_lines(documents: DataFrame, site: str = "source", min_sites: int = MI
     margin = 1 + 4 * 1.04 / 2 ** (LG_REGISTERS / 2) * min_sites
     candidates = sketched.where(F.col("sites") >= min_sites - margin).checkpoint()
     near = candidates.where(F.col("sites") <= min_sites + margin)
-    exact = found.join(near.select("line"), "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("exact"))
+    exact = found.join(_sent(near.select("line")), "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("exact"))
     return candidates.join(exact, "line", "left").where(F.coalesce("exact", "sites") >= min_sites).select("line", "keeper")
 
 
@@ -50,21 +60,21 @@ def drop_spread_lines(documents: DataFrame, site: str = "source", min_sites: int
     shuffled, and each document's text once.
     """
     spread = spread_lines(documents, site, min_sites)
-    rows = documents.withColumn("_text_hash", F.xxhash64("text"))
+    rows = packed(documents)
     on_lines = rows.select(
-        "doc_id", "_text_hash", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_hash))).alias("line")
+        "doc_id", "text_hash", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_hash))).alias("line")
     )
-    kept = F.col("doc_id").eqNullSafe(F.col("keeper.doc_id")) & (F.col("_text_hash") == F.col("keeper.text_hash"))
+    kept = F.col("doc_id").eqNullSafe(F.col("keeper.doc_id")) & (F.col("text_hash") == F.col("keeper.text_hash"))
     extra = (
-        on_lines.join(spread, "line").where(~kept)
-        .groupBy(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash"))
+        on_lines.join(_sent(spread.checkpoint()), "line").where(~kept)
+        .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
         .agg(F.collect_set("line").alias("_drop"))
     )
-    joined = rows.join(extra, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
+    joined = rows.join(extra, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
     left = F.filter(F.split("text", "\n"), lambda line: ~F.coalesce(F.array_contains("_drop", line_hash(line)), F.lit(False)))
     text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    changed = {"text": text} | ({"n_chars": F.when(F.col("_drop").isNull(), F.col("n_chars")).otherwise(F.length(text))} if "n_chars" in documents.columns else {})
-    return joined.select(*[changed[c].cast(documents.schema[c].dataType).alias(c) if c in changed else rows[c] for c in documents.columns])
+    changed = {"text": text} | ({"n_chars": F.when(F.col("_drop").isNull(), F.col("row.n_chars")).otherwise(F.length(text))} if "n_chars" in documents.columns else {})
+    return joined.select(*[changed[c].cast(documents.schema[c].dataType).alias(c) if c in changed else F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from caretrail.llm.documents import packed
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Pieces into which the shuffled order of a source is cut for running totals.
 PIECES = 4096
@@ -131,12 +133,11 @@ def mix_documents(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), sh
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("source").alias("_source"),
         F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda k: F.col("finish") + k * F.col("lap")).alias("_finish"),
     )
-    rows = documents.withColumn("_text_hash", F.xxhash64("text"))
     same = (
-        rows["doc_id"].eqNullSafe(plan["_id"]) & (rows["_text_hash"] == plan["_hash"]) & rows["source"].eqNullSafe(plan["_source"])
+        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")) & F.col("row.source").eqNullSafe(F.col("_source"))
     )
-    columns = [rows[c] for c in documents.columns if c != "finish"]
-    return rows.join(plan, same).select(*columns, F.explode("_finish").alias("finish")).orderBy("finish")
+    columns = [F.col("row")[c].alias(c) for c in documents.columns if c != "finish"]
+    return packed(documents).join(plan, same).select(*columns, F.explode("_finish").alias("finish")).orderBy("finish")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

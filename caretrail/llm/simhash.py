@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from caretrail.llm.documents import packed
 from caretrail.operators.graph import connected_components
 
 SEED = 42
@@ -138,15 +139,18 @@ def near_duplicates(documents: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """The documents, one of each group of near-duplicates: that with the smallest id (NULL last)."""
+    """The documents, one of each group of near-duplicates: that with the smallest id (NULL last).
+
+    Columns pass through, whatever their names. Texts without words (NULL and empty ones) are
+    copies of each other; of rows that repeat a document one stays; an empty table gives an
+    empty result.
+    """
     members = near_duplicates(documents, shingle)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
     kept = members.groupBy("root").agg(first).select("first.doc_id", "first.text_hash")
-    rows = documents.withColumn("_hash", F.xxhash64("text"))
-    chosen = rows.join(
-        kept.toDF("_id", "_kept_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_kept_hash")), "left_semi"
-    )
-    return chosen.dropDuplicates(["doc_id", "_hash"]).select(*documents.columns)
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
+    chosen = packed(documents).join(kept.toDF("kept_id", "kept_hash"), same, "left_semi")
+    return chosen.dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

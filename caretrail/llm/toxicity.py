@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.llm.documents import without
+
 #: Lexicon voters: insults and abuse by theme, in the languages of the corpus.
 LEXICONS = {
     "stupidity": "idiot idiots moron morons stupid dumb dumbass imbecile cretin dimwit halfwit brainless fool idiota estúpido imbécil tonto dumm dummkopf trottel depp stupide crétin débile abruti",
@@ -216,11 +218,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int =
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below ``threshold``; cases are handled as in :func:`score_toxicity`."""
-    toxic = score_toxicity(documents, labels).where(F.col("score") >= threshold).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    rows = documents.withColumn("_text_hash", F.xxhash64("text"))
-    rejected = rows["doc_id"].eqNullSafe(toxic["_id"]) & (rows["_text_hash"] == toxic["_hash"])
-    return rows.join(toxic, rejected, "left_anti").select(*documents.columns)
+    """The documents that score below ``threshold``, columns unchanged; cases are handled as in :func:`score_toxicity`."""
+    return without(documents, score_toxicity(documents, labels).where(F.col("score") >= threshold))
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import time
 from collections import Counter
 
 import numpy as np
@@ -161,6 +162,42 @@ def test_page_without_article_keeps_all_parts(start):
     assert html.main_text(page).removesuffix(" Other page") == "Long, first, part, with, many, commas. More, of, it. One Two Cell bare text End."
 
 
+@pytest.mark.parametrize("start", ["script src=/a/", "script src='/a'/", "style", "title", "template"])
+def test_code_is_never_text(start):
+    end = start.split()[0]
+    assert html.main_text(f"<p>One, two.</p><{start}>var x = '<p>three';</{end} ><p>Four</p>") == "One, two. Four"
+
+
+BROKEN = ["<a ", '<a "', "<a b=\"x'>", "<!", "</p>", "<div><header>x", "<div class='post comments'>x", "< ", "<script></script ", "<ul><li>", "<p id='", "<td>x</div>"]
+
+
+@pytest.mark.parametrize("piece", BROKEN)
+def test_broken_pages_take_time_in_proportion(piece):
+    # a page of 1 MB that is nothing but broken markup
+    page = "<div><p>Text, of, the page.</p>" * 50 + piece * (1_000_000 // len(piece))
+    started = time.process_time()
+    html.main_text(page)
+    assert time.process_time() - started < 30
+
+
+CLASHING = ("_id", "_hash", "_text_hash", "_drop", "_source", "_finish", "row", "text_hash", "line", "keeper", "rejected_id", "kept_id", "fp", "root", "copies")
+
+
+def test_stages_keep_columns_of_any_name(spark, small_dir):
+    texts = [sentence(i, 60) + "\nSeen on every site.\n" + sentence(i + 50, 60) for i in range(12)] + [None, ""]
+    rows = [(i, t, "en", f"s{i % 6}", len(t or ""), *[f"{c} {i}" for c in CLASHING]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{c}` string" for c in CLASHING))
+    labels, questions = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("labels", "benchmark"))
+    for stage in (
+        lambda d: toxicity.drop_toxic(d, labels), lines.drop_spread_lines, simhash.drop_near_duplicates, lambda d: benchmark.drop_leaks(d, questions), mixing.mix_documents,
+    ):
+        kept = stage(docs)
+        assert [c for c in kept.columns if c != "finish"] == docs.columns
+        found = kept.collect()
+        assert len(found) >= 12 and all(r[c] == f"{c} {r.doc_id}" for r in found for c in CLASHING)
+    assert sum("every site" in (r.text or "") for r in lines.drop_spread_lines(docs).collect()) == 1
+
+
 def test_secrets_use_up_rejected_matches():
     words = secrets.keyword_automaton()
     # made-up credentials
