@@ -31,8 +31,10 @@ PATTERNS = {
 }
 #: The last voter: markers learned from toxic labelled texts, whatever the language.
 VOTERS = (*LEXICONS, *PATTERNS, "learned")
-#: Most labelled rows that words are learned from and the classifier is fitted on.
+#: Most labelled rows that words are learned from.
 LABELLED_ROWS = 20_000
+#: Most texts, labelled or not, that the classifier is fitted on.
+FITTED_ROWS = 50_000
 #: Letters of the stems that bind words into families.
 STEM_SIZES = (4, 5, 6, 7)
 WORD = re.compile(r"[^\W\d_]+")
@@ -125,27 +127,24 @@ def vote_on(documents: DataFrame, terms: list[str], markers: list[str], *keep: s
     return rows.mapInArrow(run, f"{kinds}, hits array<int>, votes int")
 
 
-def label_model(counts: dict[tuple[int, int | None], int], rounds: int = 25) -> dict[tuple[int, int | None], float]:
-    """Probability that a text is toxic, for every pair of votes and given label (None if unlabelled).
+def label_model(counts: dict[int, int], judged: dict[tuple[int, int], int], rounds: int = 50) -> dict[int, float]:
+    """Probability that a text is toxic, for every pattern of votes.
 
-    ``counts`` has the number of texts of every such pair. Each voter fires at one rate on toxic
-    texts and at another on the rest, and so does the label, which may be wrong too. A voter
-    that does not fire abstains; only that all do is evidence of its own. The
-    rates are fitted to all texts by expectation maximisation. Voters that still agree
-    within a class share their errors; the evidence of voters that say the same is
-    divided by how much they are correlated.
+    ``counts`` has the number of unlabelled texts with each pattern, ``judged`` that of labelled
+    ones by pattern and label. Each voter fires at one rate on toxic texts and at another on
+    the rest. The rates are fitted to all texts by expectation maximisation, from how
+    voters agree; labelled texts only anchor which class is which, and calibrate the result.
+    Voters that still agree within a class share their errors, so the evidence of voters
+    that say the same is divided by how much they are correlated.
     """
-    states = sorted(counts, key=str)
-    n = np.array([counts[x] for x in states], float)
-    fires = np.array([[mask >> v & 1 for v in range(len(VOTERS))] for mask, _ in states], float)
-    label = np.array([0.5 if y is None else y for _, y in states], float)
-    silent = ~fires.any(1)
-    given = np.array([y is not None for _, y in states])
-    toxic = np.where(silent, 0.05, 0.6) + np.where(given, (label - 0.5) * 0.1, 0)
+    states = sorted({*counts, *(mask for mask, _ in judged)})
+    free = np.array([counts.get(mask, 0) for mask in states], float)
+    known = [np.array([judged.get((mask, label), 0) for mask in states], float) for label in (0, 1)]
+    fires = np.array([[mask >> v & 1 for v in range(len(VOTERS))] for mask in states], float).reshape(-1, len(VOTERS))
+    toxic = np.where(fires.any(1), 0.6, 0.05)
     for _ in range(rounds):
-        classes = n * (1 - toxic), n * toxic
+        classes = free * (1 - toxic) + known[0], free * toxic + known[1]
         rates = [(fires.T @ w + start) / (w.sum() + 1) for w, start in zip(classes, (0.001, 0.1))]
-        right = [((w * label)[given].sum() + start) / (w[given].sum() + 1) for w, start in zip(classes, (0.05, 0.95))]
         shared = np.zeros((len(VOTERS), len(VOTERS)))
         for w, rate in zip(classes, rates):
             off, spread = fires - rate, np.sqrt(rate * (1 - rate))
@@ -153,35 +152,58 @@ def label_model(counts: dict[tuple[int, int | None], int], rounds: int = 25) ->
         np.fill_diagonal(shared, 0)
         shared = shared.clip(0, 1)
         fired = fires * np.log(rates[1] / rates[0]) / (1 + fires @ shared)
-        mute = [(w[silent].sum() + start) / (w.sum() + 1) for w, start in zip(classes, (0.95, 0.05))]
-        said = np.where(label == 1, math.log(right[1] / right[0]), math.log((1 - right[1]) / (1 - right[0])))
-        odds = math.log((classes[1].sum() + 1) / (classes[0].sum() + 1)) + fired.sum(1) + silent * math.log(mute[1] / mute[0]) + given * said
+        held = (1 - fires) * np.log((1 - rates[1]) / (1 - rates[0])) / (1 + (1 - fires) @ shared)
+        odds = math.log((classes[1].sum() + 1) / (classes[0].sum() + 1)) + fired.sum(1) + held.sum(1)
         toxic = 1 / (1 + np.exp(-odds.clip(-30, 30)))
-    return dict(zip(states, toxic.tolist()))
+    return dict(zip(states, calibrated(odds, *known).tolist()))
 
 
-def fit_linear(hits: list[list[int]], target: np.ndarray, size: int, penalty: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic regression on the terms that occur, fitted to soft labels."""
+def calibrated(odds: np.ndarray, clean: np.ndarray, toxic: np.ndarray, steps: int = 2000) -> np.ndarray:
+    """Probabilities from log odds, stretched and shifted to fit the numbers of ``clean`` and ``toxic`` labelled texts.
+
+    A weak pull towards the odds as they are keeps few labels from changing much.
+    """
+    odds = odds.clip(-30, 30)
+    n, stretch, shift = clean + toxic, 1.0, 0.0
+    for _ in range(steps if n.any() else 0):
+        said = 1 / (1 + np.exp(-(stretch * odds + shift)))
+        error = (n * said - toxic) / (n.sum() + 1)
+        stretch -= 0.05 * (error @ odds + (stretch - 1) / (n.sum() + 1))
+        shift -= 0.5 * (error.sum() + shift / (n.sum() + 1))
+    return 1 / (1 + np.exp(-(stretch * odds + shift)))
+
+
+def fit_linear(
+    hits: list[list[int]], target: np.ndarray, size: int, texts: np.ndarray, penalty: float = 1e-4, steps: int = 400
+) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic regression on the terms that occur, fitted to soft labels.
+
+    ``texts`` is the number of texts that each row stands for. Both classes weigh the same.
+    """
     rows = np.repeat(np.arange(len(hits)), [len(h) for h in hits])
     cols = np.fromiter((i for h in hits for i in h), np.int64, len(rows))
     weights, bias = np.zeros(size), 0.0
-    balance = np.where(target > 0.5, 0.5 / max(target.mean(), 1e-6), 0.5 / max(1 - target.mean(), 1e-6))
+    part = texts / texts.sum()
+    toxic = part @ target
+    balance = part * np.where(target > 0.5, 0.5 / max(toxic, 1e-6), 0.5 / max(1 - toxic, 1e-6))
     pace = np.full(size + 1, 1e-8)
     for _ in range(steps):
         error = balance * (1 / (1 + np.exp(-(np.bincount(rows, weights[cols], len(hits)) + bias))) - target)
-        slope = np.append(np.bincount(cols, error[rows], size) / len(hits) + penalty * weights, error.mean())
+        slope = np.append(np.bincount(cols, error[rows], size) + penalty * weights, error.sum())
         pace += slope**2
         step = 0.5 * slope / np.sqrt(pace)
         weights, bias = weights - step[:-1], bias - step[-1]
     return weights, float(bias)
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+def score_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, fitted_rows: int = FITTED_ROWS) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``score`` (0 to 1, higher is more toxic) of every document row.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) of the documents to learn from; ids,
-    sources and languages are never features. Markers are learned and the classifier is fitted on up to ``labelled_rows`` labelled
-    documents, chosen by a hash; the label model uses the votes on all documents.
+    sources and languages are never features. Markers are learned from up to ``labelled_rows``
+    labelled documents, chosen by a hash, and make one more voter. The label model weighs the
+    voters by their agreement on all documents. The classifier learns its posterior labels,
+    never the given ones, on up to ``fitted_rows`` documents in which any term occurs.
 
     NULL and empty texts score like texts in which nothing occurs. Labels that are NULL or
     contradict each other are left out. Without labels of both kinds the start values of the
@@ -200,18 +222,17 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int =
     against = Counter(i for h, toxic in zip(hits, is_toxic) for i in h if not toxic)
     terms = [t for i, t in enumerate(terms) if against[i] <= for_it[i]]  # an insult in one language may be harmless in another
     votes = vote_on(documents, terms, markers, "doc_id", F.xxhash64("text").alias("text_hash")).checkpoint()
-    fitted = vote_on(sample, terms, markers, "toxic").collect()
-    counts: Counter = Counter((r.votes, r.toxic) for r in fitted)
-    for votes_, n in votes.groupBy("votes").count().collect():  # at most 2 ** len(VOTERS) rows
-        counts[votes_, None] = max(n - counts[votes_, 0] - counts[votes_, 1], 0)
-    posterior = label_model(counts)
+    judged = Counter((r.votes, r.toxic) for r in vote_on(sample, terms, markers, "toxic").select("votes", "toxic").collect())
+    voted = {r.votes: r["count"] for r in votes.groupBy("votes").count().collect()}  # at most 2 ** len(VOTERS) rows
+    posterior = label_model({v: max(n - judged[v, 0] - judged[v, 1], 0) for v, n in voted.items()}, judged)
     size = len(terms) + len(markers) + len(PATTERNS)
-    if not fitted:  # every pattern stands for the texts that show it
-        first = {i: 1 << v for v, name in enumerate(LEXICONS) for i, t in enumerate(terms) if t in LEXICONS[name].split()}
-        hits, target = [[], *[[i] for i in first]], np.array([0.0, *[1.0] * len(first)])
-    else:
-        hits, target = [r.hits for r in fitted], np.array([posterior[r.votes, r.toxic] for r in fitted])
-    weights, bias = fit_linear(hits, target, size)
+    # texts in which nothing occurs are all alike, so the sample needs but one of them, with their weight
+    telling = votes.where(F.size("hits") > 0).orderBy(F.xxhash64("doc_id", "text_hash")).limit(fitted_rows)
+    fitted = telling.select("hits", "votes").collect()
+    share = len(fitted) / max(sum(n for v, n in voted.items() if v), 1)
+    hits = [[], *(r.hits for r in fitted)]
+    target = np.array([posterior.get(0, 0.0), *(posterior[r.votes] for r in fitted)])
+    weights, bias = fit_linear(hits, target, size, np.array([max(voted.get(0, 0) * share, 1.0), *[1.0] * len(fitted)]))
     table = F.array(*[F.lit(float(w)) for w in weights])
     total = F.aggregate("hits", F.lit(bias), lambda sum_, i: sum_ + F.get(table, i))
     return votes.select("doc_id", "text_hash", (1 / (1 + F.exp(-total))).alias("score"))

@@ -217,10 +217,27 @@ def test_top_k_equals_brute_force(spark):
         assert [(-r.score, r.vec_id) for r in sorted(got) if r.query_id == q] == scores
 
 
-def test_toxicity_learns_from_labels(spark, small_dir):
-    docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
-    scores = toxicity.score_toxicity(docs, labels)
-    judged = scores.join(labels, "doc_id").select("toxic", (F.col("score") >= 0.5).alias("said")).collect()
-    assert sum(r.said for r in judged if not r.toxic) <= 1
-    assert sum(r.said for r in judged if r.toxic) >= 5
-    assert toxicity.score_toxicity(docs, labels.limit(0)).count() == docs.count()
+def test_toxicity_on_held_out_documents(spark, small_dir, monkeypatch):
+    docs, labels = (spark.read.parquet(f"{small_dir}/../sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    judged = labels.where(toxicity.in_fold(F.col("doc_id"), 5, 0) & F.col("toxic").isNotNull())
+    learned = labels.join(judged, "doc_id", "left_anti")
+
+    def said():
+        scores = toxicity.score_toxicity(docs, learned).join(judged, "doc_id")
+        return {r.toxic: (r.n, r.said) for r in scores.groupBy("toxic").agg(F.count("*").alias("n"), F.count_if(F.col("score") >= 0.5).alias("said")).collect()}
+
+    found = said()
+    assert found[1][1] >= 0.85 * found[1][0] and found[0][1] <= 0.01 * found[0][0]
+    monkeypatch.setattr(toxicity, "label_model", lambda counts, judged: {v: 0.1 for v in {*counts, *(m for m, _ in judged)}})
+    assert said()[1][1] == 0  # the classifier knows only what the label model says
+    assert toxicity.score_toxicity(docs.limit(20), labels.limit(0)).count() == 20
+
+
+def test_label_model_weighs_voters_by_their_agreement():
+    # made-up votes: voters 0 to 2 agree on toxic texts, voter 3 fires at random
+    rng = np.random.default_rng(2)
+    truth = rng.random(20_000) < 0.2
+    fires = np.where(truth[:, None], rng.random((20_000, 4)) < (0.6, 0.6, 0.6, 0.05), rng.random((20_000, 4)) < (0.01, 0.01, 0.01, 0.05))
+    votes = (fires @ (1, 2, 4, 8)).tolist()
+    posterior = toxicity.label_model(Counter(votes[2000:]), Counter(zip(votes[:2000], truth[:2000].astype(int).tolist())))
+    assert posterior[0] < 0.1 and posterior[8] < 0.5 < posterior[3] and posterior[7] > 0.95
