@@ -1,15 +1,21 @@
 """Streaming views that must follow corrections: daily admissions and readmission alerts.
 
-Each micro-batch stores the latest version of every stay it brings in a folder of
-its own, replaced if the batch is retried. The current version of a stay is the
-latest over all folders, so stops, retries and even a replay of all files after a
-lost checkpoint change no result.
+For daily admissions each micro-batch stores the latest version of every stay it brings
+in a folder of its own, replaced if the batch is retried. The current version of a stay
+is the latest over all folders. Readmission alerts keep every patient's stays in the
+state of the stream. Stops, retries and even a replay of all files after a lost
+checkpoint change no result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import datetime as dt
+from collections.abc import Iterator
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from caretrail.functions.dates import utc_timestamp
 from caretrail.operators.cleaning import stamp_ingest
@@ -17,7 +23,7 @@ from caretrail.operators.dedup import STAY_KEY, clean_records, feed_to_bronze, k
 from caretrail.plans.layers import now_utc
 from caretrail.schema import BRONZE_COLUMNS
 from caretrail.sources.hl7 import extract_hl7
-from caretrail.streaming.batches import batch_name, read_batches, write_batch
+from caretrail.streaming.batches import batch_name, write_batch
 from caretrail.streaming.files import landed_stream
 from caretrail.streaming.messages import message_stream
 
@@ -68,6 +74,7 @@ def read_daily_admissions(spark: SparkSession, versions_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- readmission alerts
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ALERT_COLUMNS = [
     "patient_id", "admission_date", "hospital_id", "department",
     "previous_discharge_date", "previous_hospital_id", "days_since_discharge",
@@ -77,39 +84,78 @@ ALERT_COLUMNS = [
 def combined_stream(spark: SparkSession, landing_dir: str, message_dir: str, files_per_trigger: int | None) -> DataFrame:
     """Landed CSV rows and received HL7 messages as one stream of bronze records."""
     csv = feed_to_bronze(landed_stream(spark, landing_dir, files_per_trigger), F.col("landed_at")).select(
-        *BRONZE_COLUMNS, F.lit(None).cast("string").alias("control_id"), F.lit(1).alias("_from_csv")
+        *BRONZE_COLUMNS, F.lit(None).cast("string").alias("control_id"), F.lit(1).alias("from_csv")
     )
     hl7 = (
         stamp_ingest(extract_hl7(message_stream(spark, message_dir, files_per_trigger)), F.col("received_at"), "HL7")
         .withColumns({"source_file": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int")})
-        .select(*BRONZE_COLUMNS, "control_id", F.lit(0).alias("_from_csv"))
+        .select(*BRONZE_COLUMNS, "control_id", F.lit(0).alias("from_csv"))
     )
     return csv.unionByName(hl7)
 
 
-def combined_order_key() -> Column:
-    """Version order across feeds as one comparable value (greatest is latest)."""
-    return F.struct("ingestion_timestamp", "_from_csv", "source_file", "line_no", "control_id")
+class Stay(NamedTuple):
+    """What the state of a stream keeps of a stay; the fields from the landing on order its versions."""
 
+    hospital_id: str
+    department: str
+    discharge_date: dt.date
+    landed_micros: int
+    from_csv: int
+    source_file: str
+    line_no: int
+    control_id: str
 
-def alerts_for(stays: DataFrame, days: int = 30) -> DataFrame:
-    """Stays admitted 0 to ``days`` days after the patient's previous stay's discharge."""
-    w = Window.partitionBy("patient_id").orderBy("admission_date")
-    prev = stays.withColumn("previous_discharge_date", F.lag("discharge_date", 1).over(w)).withColumn(
-        "previous_hospital_id", F.lag("hospital_id", 1).over(w)
-    )
-    gap = F.datediff("admission_date", "previous_discharge_date")
-    return prev.where(gap.between(0, days)).select(
-        "patient_id", "admission_date", "hospital_id", "department", "previous_discharge_date",
-        "previous_hospital_id", gap.alias("days_since_discharge"),
-    )
+    def version(self) -> tuple:
+        """The greatest is the latest; NULL comes first, as in Spark."""
+        return tuple((value is not None, value) if value is not None else (False,) for value in self[3:])
+
+
+STAY_STATE = (
+    "hospital_id string, department string, discharge_date date, "
+    "landed_micros long, from_csv int, source_file string, line_no int, control_id string"
+)
+ALERTS = (
+    "patient_id string, admission_date date, hospital_id string, department string, "
+    "previous_discharge_date date, previous_hospital_id string, days_since_discharge int"
+)
+
+
+class PatientStays(StatefulProcessor):
+    """Keeps the latest version of each stay of a patient and tells which of them are readmissions.
+
+    Corrections may land a year after a stay, so stays are kept for good; a patient has at
+    most one a day. Every batch with news of a patient gives all of the patient's alerts
+    again, or one row without an admission date if there are none.
+    """
+
+    def __init__(self, days: int):
+        self.days = days
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.stays = handle.getMapState("stays", "admission_date date", STAY_STATE)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        for row in rows:
+            day, stay = (row.admission_date,), Stay(*(row[c] for c in Stay._fields))
+            if not self.stays.containsKey(day) or stay.version() > Stay(*self.stays.getValue(day)).version():
+                self.stays.updateValue(day, tuple(stay))
+        alert, found, left, hospital = Row(*ALERT_COLUMNS), [], None, None
+        for (day,), value in sorted(self.stays.iterator(), key=lambda item: item[0][0]):
+            stay = Stay(*value)
+            if left is not None and 0 <= (day - left).days <= self.days:
+                found.append(alert(key[0], day, stay.hospital_id, stay.department, left, hospital, (day - left).days))
+            left, hospital = stay.discharge_date, stay.hospital_id
+        yield from found or [alert(key[0], *[None] * 6)]
+
+    def close(self) -> None:
+        pass
 
 
 def readmission_alerts_stream(
     spark: SparkSession,
     landing_dir: str,
     message_dir: str,
-    state_dir: str,
     output_dir: str,
     checkpoint_dir: str,
     files_per_trigger: int | None = 500,
@@ -117,30 +163,35 @@ def readmission_alerts_stream(
 ):
     """Raise readmission alerts as admissions arrive from either feed, following corrections.
 
-    Each batch stores its stay versions, then recomputes the alerts of the
-    patients it touched from all their stays and stores them as a new snapshot of
-    those patients (an empty snapshot withdraws earlier alerts).
+    A stay raises an alert if it begins 0 to ``days`` days after the discharge of the patient's
+    previous stay. Each batch stores the alerts of the patients it brings news of, which
+    replace their earlier ones. A batch reads only its own rows and the state of their
+    patients, which the checkpoint keeps in RocksDB.
     """
-    cols = ["hospital_id", "department", "discharge_date"]
-
-    def apply(batch: DataFrame, number: int) -> None:
-        name = batch_name(batch, number)
-        cleaned = clean_records(batch).withColumn("ord", combined_order_key())
-        stays = keep_latest(cleaned, STAY_KEY, [F.col("ord").desc()]).select(*STAY_KEY, *cols, "ord")
-        write_batch(stays, state_dir, name)
-        versions = read_batches(batch.sparkSession, state_dir, stays.schema)
-        patients = versions.where(F.col("batch") == name).select("patient_id").distinct()
-        history = current_stays(versions.join(patients, "patient_id", "left_semi"), *cols)
-        snapshot = patients.join(alerts_for(history, days), "patient_id", "left").select(*ALERT_COLUMNS)
-        write_batch(snapshot.withColumn("taken_at", utc_timestamp(now_utc())), output_dir, name)
-
-    query = (
-        combined_stream(spark, landing_dir, message_dir, files_per_trigger)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
+    stays = clean_records(combined_stream(spark, landing_dir, message_dir, files_per_trigger))
+    stays = stays.withColumn("landed_micros", F.unix_micros("ingestion_timestamp"))
+    alerts = stays.select(*STAY_KEY, *Stay._fields).groupBy("patient_id").transformWithState(
+        PatientStays(days), outputStructType=ALERTS, outputMode="Update", timeMode="None"
     )
+
+    def store(batch: DataFrame, number: int) -> None:
+        write_batch(batch.withColumn("taken_at", utc_timestamp(now_utc())), output_dir, batch_name(batch, number))
+
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = (
+            alerts.writeStream.foreachBatch(store)
+            .outputMode("update")
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     return query
 

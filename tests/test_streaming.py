@@ -64,13 +64,13 @@ def test_daily_counts_follow_corrections_and_replays(spark, dirs):
 
 def test_alert_is_withdrawn_by_a_correction_and_survives_a_replay(spark, dirs, tmp_path):
     landing, out, checkpoint, other = dirs
-    inbox, state = str(tmp_path / "inbox"), str(tmp_path / "state")
+    inbox = str(tmp_path / "inbox")
     receive(spark, inbox, 1, "H0111")
     first = {"source_file": "a", "admission_date": "2024-01-01", "discharge_date": "2024-01-05"}
     land(spark, landing, first, {"source_file": "a", "line_no": 3, "admission_date": "2024-01-20"})
 
     def alerts(progress):
-        incremental.readmission_alerts_stream(spark, landing, inbox, state, out, progress)
+        incremental.readmission_alerts_stream(spark, landing, inbox, out, progress)
         return [(str(r.admission_date), r.days_since_discharge) for r in incremental.read_alerts(spark, out).collect()]
 
     assert alerts(checkpoint) == [("2024-01-20", 15)]
