@@ -97,7 +97,8 @@ def test_mix_fills_targets(documents):
     rows = queue.collect()
     assert sum(r.rows for r in rows) == documents.count()
     assert all(0 <= r.copies <= 2 and (r["size"] or not r.copies) for r in rows)
-    assert sum(r.copies * r["size"] * r.rows for r in rows) <= 1.5 * sum(r["size"] * r.rows for r in rows) + 1e-6
+    budget, taken = 1.5 * sum(r["size"] * r.rows for r in rows), sum(r.copies * r["size"] * r.rows for r in rows)
+    assert budget - max(r["size"] * r.rows for r in rows) <= taken <= budget + 1e-6
     mixed = mixing.mix_documents(documents)
     assert mixed.count() == sum(r.copies * r.rows for r in rows)
     assert mixing.fair_queue(documents.limit(0)).count() == 0
