@@ -141,9 +141,11 @@ def label_model(counts: dict[int, int], judged: dict[tuple[int, int], int], roun
     free = np.array([counts.get(mask, 0) for mask in states], float)
     known = [np.array([judged.get((mask, label), 0) for mask in states], float) for label in (0, 1)]
     fires = np.array([[mask >> v & 1 for v in range(len(VOTERS))] for mask in states], float).reshape(-1, len(VOTERS))
+    # labelled texts weigh as much as all others, however many those are
+    anchors = [w * max(free.sum() / max(sum(known).sum(), 1), 1) for w in known]
     toxic = np.where(fires.any(1), 0.6, 0.05)
     for _ in range(rounds):
-        classes = free * (1 - toxic) + known[0], free * toxic + known[1]
+        classes = free * (1 - toxic) + anchors[0], free * toxic + anchors[1]
         rates = [(fires.T @ w + start) / (w.sum() + 1) for w, start in zip(classes, (0.001, 0.1))]
         shared = np.zeros((len(VOTERS), len(VOTERS)))
         for w, rate in zip(classes, rates):
