@@ -13,6 +13,7 @@ from caretrail.functions.measures import rate_pct
 from caretrail.operators.census import daily_census
 from caretrail.operators.cleaning import with_length_of_stay
 from caretrail.operators.kpis import diagnosis_category
+from caretrail.operators.readmission import readmitted_within, with_next_admission
 from caretrail.sources.hl7 import extract_hl7
 
 ENCOUNTER_KEY = ["hospital_id", "patient_id", "admission_date"]
@@ -61,16 +62,39 @@ def bed_occupancy(stays: DataFrame, beds: DataFrame, through: dt.date, threshold
     return staffed.withColumn("occupancy_pct", rate).withColumn("above_threshold", F.col("occupancy_pct") > threshold_pct)
 
 
-def recovery_rates(stays: DataFrame, discharges: DataFrame) -> DataFrame:
-    """How the stays of each diagnosis category ended, by the disposition recorded last for each stay."""
+def with_disposition(stays: DataFrame, discharges: DataFrame) -> DataFrame:
+    """Stays with ``code``, the disposition recorded last for each; NULL without a record."""
     last = discharges.groupBy(mask_hash("patient_id").alias("patient_id"), "admission_date").agg(
         F.max_by("disposition", F.struct("recorded_on", "record_id")).alias("code")
     )
-    code = trim_spaces("code")
+    return stays.join(last.withColumn("code", trim_spaces("code")), ["patient_id", "admission_date"], "left")
+
+
+# Disposition codes by what became of the patient.
+DISPOSITIONS = {"home": ["01"], "transferred": ["02", "03"], "against_advice": ["07"], "died": ["20"]}
+
+
+def readmission_by_disposition(stays: DataFrame, discharges: DataFrame, days: int = 30) -> DataFrame:
+    """Readmission within ``days`` by how the earlier stay ended; unrecorded ends are ``unknown``."""
+    kind = F.when(F.col("code").isNull(), "unknown")
+    for name, codes in DISPOSITIONS.items():
+        kind = kind.when(F.col("code").isin(codes), name)
+    discharged = with_next_admission(stays).where(F.col("discharge_date").isNotNull())
+    return (
+        with_disposition(discharged, discharges)
+        .groupBy(kind.otherwise("other").alias("disposition"))
+        .agg(F.count(F.lit(1)).alias("discharged_stays"), F.count_if(readmitted_within(days)).alias("readmitted_stays"))
+        .withColumn("readmission_rate_pct", rate_pct("readmitted_stays", "discharged_stays"))
+    )
+
+
+def recovery_rates(stays: DataFrame, discharges: DataFrame) -> DataFrame:
+    """How the stays of each diagnosis category ended, by the disposition recorded last for each stay."""
+    code = F.col("code")
     ends = {"went_home": ["01"], "transferred": ["02", "03"], "died": ["20"]}
     listed = [c for codes in ends.values() for c in codes]
     counts = (
-        stays.join(last, ["patient_id", "admission_date"], "left")
+        with_disposition(stays, discharges)
         .groupBy(diagnosis_category().alias("diagnosis_category"))
         .agg(
             F.count(F.lit(1)).alias("total_cases"),

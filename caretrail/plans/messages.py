@@ -47,8 +47,9 @@ def combined_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv.unionByName(hl7)
 
 
-def combined_stays(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
-    return inputs.stays(spark, tables_dir, at=at, order_by=combined_order(), bronze=combined_bronze(spark, tables_dir))
+def combined_stays(spark: SparkSession, tables_dir: str, at=None, extra=None) -> DataFrame:
+    bronze = combined_bronze(spark, tables_dir)
+    return inputs.stays(spark, tables_dir, at=at, order_by=combined_order(), extra=extra, bronze=bronze)
 
 
 def combined_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
