@@ -8,12 +8,13 @@ from caretrail.functions.dates import (
     utc_timestamp,
 )
 from caretrail.functions.labels import normalize_code, normalize_flag, normalize_label, trim_spaces
-from caretrail.functions.masks import keyed_hash, mask_constant, mask_digits, mask_hash, mask_null
+from caretrail.functions.masks import days_to_shift, keyed_hash, mask_constant, mask_digits, mask_hash, mask_null
 from caretrail.functions.measures import band, growth_pct, outcome_band, outcome_score, rate_pct, risk_band
 
 __all__ = [
     "age_in_years",
     "band",
+    "days_to_shift",
     "growth_pct",
     "keyed_hash",
     "mask_constant",

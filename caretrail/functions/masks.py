@@ -66,3 +66,9 @@ def keyed_hash(c: Column | str, salt: str) -> Column:
     message = F.encode(as_column(c), "UTF-8")
     inner = F.unhex(F.sha2(F.concat(F.lit(inner_pad), message), 256))
     return F.when(message.isNotNull(), F.sha2(F.concat(F.lit(outer_pad), inner), 256))
+
+
+def days_to_shift(c: Column | str, salt: str) -> Column:
+    """Days, 1 to 365, by which all dates of one patient id move back; secret as long as ``salt`` is."""
+    digest = keyed_hash(F.concat(F.lit("shift:"), as_column(c)), salt)
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 365 + 1).cast("int")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from caretrail.functions.dates import utc_date, utc_timestamp
 from caretrail.operators.graph import connected_components
 from caretrail.operators.masking import MaskRule
+from caretrail.sources.feed import landing_hospital
 from caretrail.sources.hl7 import field, has_segment, segment
 
 
@@ -69,7 +70,7 @@ def feed_freshness(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) ->
     csv = (
         feed.where(F.col("landed_at") <= cutoff)
         .select(
-            F.regexp_extract("source_file", r"^landing/ehr/([^/]+)/", 1).alias("hospital"),
+            landing_hospital().alias("hospital"),
             F.col("landed_at").alias("arrived"),
             "source_file",
         )

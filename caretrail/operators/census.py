@@ -117,3 +117,35 @@ def admission_day_anomalies(stays: DataFrame, sigmas: float = 3.0) -> DataFrame:
             ((F.col("admissions") - F.col("mean_daily")) / F.col("sd_daily")).alias("z_score"),
         )
     )
+
+
+def admission_seasonality(stays: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Daily admissions per department as the sum of trend, weekday effect, month effect and rest.
+
+    The trend is the mean of the 365 days around a day, so it is NULL for half a year at
+    either end of the period; weekday and month effects are given for those days too.
+    """
+    admitted = (
+        stays.where(F.col("admission_date").between(F.lit(first_day), F.lit(last_day)))
+        .groupBy("department", "admission_date")
+        .agg(F.count(F.lit(1)).alias("admissions"))
+    )
+    calendar = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("admission_date")
+    days = (
+        admitted.select("department").distinct().select("department", calendar)
+        .join(admitted, ["department", "admission_date"], "left")
+        .fillna(0, ["admissions"])
+    )
+    year_around = Window.partitionBy("department").orderBy("admission_date").rowsBetween(-182, 182)
+    trend = F.when(F.count("admissions").over(year_around) == 365, F.avg("admissions").over(year_around))
+    excess = F.col("admissions") - F.col("trend")
+
+    def effect(period: Column) -> Column:
+        return F.avg(excess).over(Window.partitionBy("department", period)) - F.avg(excess).over(Window.partitionBy("department"))
+
+    return (
+        days.withColumn("trend", trend)
+        .withColumns({"weekday_effect": effect(F.weekday("admission_date")), "month_effect": effect(F.month("admission_date"))})
+        .withColumn("rest", excess - F.col("weekday_effect") - F.col("month_effect"))
+        .select("department", "admission_date", "admissions", "trend", "weekday_effect", "month_effect", "rest")
+    )

@@ -256,6 +256,39 @@ def outcomes_by_category(silver: DataFrame) -> DataFrame:
     )
 
 
+def smoothed_scores(outcomes: DataFrame) -> DataFrame:
+    """Outcome scores drawn towards the overall score, the more so the fewer the cases.
+
+    Empirical Bayes shrinkage: how far the true rates of the groups lie apart is estimated
+    from all groups at once (method of moments), and each group's own rate counts by that
+    spread against the chance variation of its number of cases. ``score_low`` and
+    ``score_high`` bound the true score in about 95 of 100 groups.
+    """
+    n, r = F.col("total_cases"), F.col("readmissions")
+    overall = outcomes.agg(
+        F.count(F.lit(1)).alias("groups"), F.sum(n).alias("cases"), (F.sum(r) / F.sum(n)).alias("p"),
+        F.sum(r * r / n).alias("squares"), F.sum(n.cast("double") * n).alias("cases_squared"),
+    )
+    p, cases = F.col("p"), F.col("cases")
+    chance = p * (1 - p)
+    between = F.col("squares") - p * p * cases - (F.col("groups") - 1) * chance
+    spread = F.when(F.col("groups") > 1, F.greatest(F.lit(0.0), between / (cases - F.col("cases_squared") / cases))).otherwise(0.0)
+    spread_row = overall.select("p", chance.alias("chance"), spread.alias("spread"))
+
+    weight = F.when(F.col("spread") > 0, F.col("spread") / (F.col("spread") + F.col("chance") / n)).otherwise(0.0)
+    margin = 196 * F.sqrt(F.col("spread") * (1 - F.col("weight")))
+    score = F.col("smoothed_score")
+    return (
+        outcomes.join(F.broadcast(spread_row))  # a single row
+        .withColumn("weight", weight)
+        .withColumn("smoothed_score", 100 * (1 - p - F.col("weight") * (r / n - p)))
+        .select(
+            "diagnosis_category", "department", "total_cases", (100 * (1 - r / n)).alias("raw_score"), "smoothed_score",
+            F.greatest(F.lit(0.0), score - margin).alias("score_low"), F.least(F.lit(100.0), score + margin).alias("score_high"),
+        )
+    )
+
+
 def readmission_rates_rollup(silver: DataFrame) -> DataFrame:
     """Flag-based rates per hospital and department, per hospital, and in total.
 

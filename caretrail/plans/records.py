@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.masks import keyed_hash, mask_hash
+from caretrail.functions.masks import days_to_shift, keyed_hash, mask_hash
 from caretrail.operators.cleaning import drop_incomplete, length_of_stay, normalize_fields, parse_dates
 from caretrail.operators.dedup import keep_latest, latest_first
 from caretrail.operators.masking import apply_mask_policy
@@ -74,6 +74,21 @@ def pseudonymize_with_salt(spark: SparkSession, tables_dir: str, salt: str = "de
     )
 
 
+def shift_patient_dates(spark: SparkSession, tables_dir: str, salt: str = "demo-salt") -> DataFrame:
+    """Stays for release, each patient's dates moved back by a secret number of days.
+
+    Stay lengths and the gaps between a patient's stays stay true. The salt is no part of
+    the result; keep it away from whoever gets the stays.
+    """
+    secret = {"patient_pseudonym": keyed_hash("patient_id", salt), "_shift": days_to_shift("patient_id", salt)}
+    return inputs.stays(spark, tables_dir, extra=secret).select(
+        "patient_pseudonym",
+        F.date_sub("admission_date", "_shift").alias("admission_date"),
+        F.date_sub("discharge_date", "_shift").alias("discharge_date"),
+        "department", "diagnosis_code", "readmission_flag", "length_of_stay_days",
+    )
+
+
 LATEST_COLUMNS = [
     "patient_id",
     "admission_date",

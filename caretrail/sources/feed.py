@@ -31,6 +31,11 @@ def read_feed(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     return spread_narrow(scan, "source_file", "line_no") if spread else scan
 
 
+def landing_hospital() -> Column:
+    """Hospital that a landed file comes from, by its folder below ``landing/ehr/``."""
+    return F.regexp_extract("source_file", r"^landing/ehr/([^/]+)/", 1)
+
+
 def read_hl7(spark: SparkSession, path: str) -> DataFrame:
     """Received HL7 v2 messages, one row per message."""
     scan = spark.read.parquet(path).select("control_id", "received_at", "sending_facility", "message")

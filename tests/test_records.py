@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hmac
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
-from caretrail.plans import records
+from caretrail.plans import inputs, records
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -58,3 +63,16 @@ def test_salted_pseudonym_is_hmac(spark, small_dir):
     assert out.count() == records.inputs.feed(spark, small_dir).where("patient_id IS NOT NULL").select(
         "patient_id"
     ).distinct().count()
+
+
+def test_shifted_dates_keep_intervals(spark, odd_dir):
+    def shift(patient_id):
+        return int(hmac.new(b"s3", f"shift:{patient_id}".encode(), "sha256").hexdigest()[:8], 16) % 365 + 1
+
+    true = inputs.stays(spark, odd_dir, extra={"raw_id": F.col("patient_id")})
+    expected = Counter()
+    for r in true.collect():
+        moved = [d and d - dt.timedelta(days=shift(r.raw_id)) for d in (r.admission_date, r.discharge_date)]
+        pseudonym = hmac.new(b"s3", r.raw_id.encode(), "sha256").hexdigest()
+        expected[(pseudonym, *moved, r.department, r.diagnosis_code, r.readmission_flag, r.length_of_stay_days)] += 1
+    assert Counter(map(tuple, records.shift_patient_dates(spark, odd_dir, "s3").collect())) == expected
