@@ -23,10 +23,10 @@ import sys
 
 
 def batch_jobs() -> dict:
-    from caretrail.plans import daily, history, identity, jobs, ledger, messages, records, remask, reports, returns, signals, wards
+    from caretrail.plans import daily, erasure, history, identity, jobs, ledger, messages, records, remask, reports, returns, signals, wards
 
     found = {}
-    for module in (jobs, daily, records, reports, messages, history, wards, identity, remask, returns, signals, ledger):
+    for module in (jobs, daily, records, reports, messages, history, wards, identity, remask, returns, signals, ledger, erasure):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

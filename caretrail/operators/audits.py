@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.dates import utc_date, utc_timestamp
@@ -123,8 +123,8 @@ def masking_leaks(stays: DataFrame, feed: DataFrame, rules: Sequence[MaskRule])
     return leaks.select("column_name", "checked_rows", "leaked_rows")
 
 
-def identity_keys(feed: DataFrame) -> DataFrame:
-    """(patient id hash, identity key) pairs: name + birth date, and e-mail, normalized."""
+def row_identity_keys() -> Column:
+    """The identity keys that a landed row carries, NULL for what it lacks: name + birth date, and e-mail, normalized."""
     first = F.lower(F.trim("first_name"))
     last = F.lower(F.trim("last_name"))
     mail = F.lower(F.trim("email"))
@@ -133,11 +133,13 @@ def identity_keys(feed: DataFrame) -> DataFrame:
         F.concat_ws("\u0001", F.lit("n"), first, last, F.col("date_of_birth")),
     )
     mail_key = F.when(mail.isNotNull(), F.concat_ws("\u0001", F.lit("e"), mail))
+    return F.array(name_key, mail_key)
+
+
+def identity_keys(feed: DataFrame) -> DataFrame:
+    """(patient id hash, identity key) pairs."""
     ids = feed.where(F.col("patient_id").isNotNull())
-    keys = ids.select(
-        F.sha2("patient_id", 256).alias("node"),
-        F.explode(F.array(name_key, mail_key)).alias("key"),
-    )
+    keys = ids.select(F.sha2("patient_id", 256).alias("node"), F.explode(row_identity_keys()).alias("key"))
     return keys.where(F.col("key").isNotNull()).distinct()
 
 
