@@ -87,3 +87,22 @@ def test_earlier_copy_that_arrives_late_replaces_the_stored_one(spark, dirs):
     messages.ingest_hl7_stream(spark, inbox, bronze, other)
     stored = messages.read_hl7_bronze(spark, bronze).select(F.dayofmonth("ingestion_timestamp")).collect()
     assert [tuple(r) for r in stored] == [(5,)]
+
+
+def test_alerts_follow_the_latest_version_of_each_stay(spark):
+    from pyspark.sql import functions as F
+
+    from caretrail.streaming.incremental import STAY, patient_alerts
+
+    # made-up stays: admitted, landed, discharged
+    versions = [("P1", "2024-01-01", 1, "2024-01-05"), ("P1", "2024-01-01", 3, "2024-01-09"),
+                ("P1", "2024-01-20", 2, None), ("P2", "2024-01-01", 1, None), ("P2", "2024-01-08", 1, None)]
+    rows = spark.createDataFrame(versions, "patient_id string, admission_date string, landed int, discharge_date string")
+    rows = rows.withColumns({
+        "admission_date": F.to_date("admission_date"), "discharge_date": F.to_date("discharge_date"),
+        "ingestion_timestamp": F.timestamp_seconds("landed"), "from_csv": F.lit(1), "line_no": F.lit(1),
+        **{c: F.lit("x") for c in ("source_file", "control_id", "hospital_id", "department")},
+    })
+    patients = rows.groupBy("patient_id").agg(F.collect_set(F.struct(*STAY)).alias("versions"))
+    found = patient_alerts(patients, 30).select("patient_id", F.col("admission_date").cast("string"), "days_since_discharge")
+    assert sorted(map(tuple, found.collect())) == [("P1", "2024-01-20", 11), ("P2", None, None)]
