@@ -59,7 +59,7 @@ def remove_rows(spark: SparkSession, stored: DataFrame, path: str, gone: DataFra
     touched = stored.join(gone, on, "left_semi").select(*partition_by).distinct().checkpoint()
     if not touched.isEmpty():
         same = reduce(and_, [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in partition_by])
-        kept = stored.alias("s").join(touched.alias("t"), same, "left_semi").join(gone, on, "left_anti")
+        kept = stored.alias("s").join(F.broadcast(touched.alias("t")), same, "left_semi").join(gone, on, "left_anti")
         kept.write.mode("overwrite").parquet(kept_path)
         replace_partitions(spark.read.schema(kept.schema).parquet(kept_path), path, partition_by, touched)
     if path_exists(spark, kept_path):

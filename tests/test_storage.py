@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import types as T
 
-from caretrail.sources.storage import append_table, register_table
+from caretrail.sources.storage import append_table, register_table, replace_partitions
 
 ID = T.StructType([T.StructField("id", T.LongType())])
 
@@ -35,3 +35,13 @@ def test_partitioned_files_are_sorted(spark, tmp_path):
     for file in (tmp_path / "t").rglob("*.parquet"):
         keys = [r.k for r in spark.read.parquet(str(file)).collect()]
         assert keys == sorted(keys)
+
+
+def test_partitions_are_replaced_by_rows_of_the_same_table_without_a_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("caretrail.sources.storage.set_aside")
+    path, schema = str(tmp_path / "t"), "id long, kind string, part string"
+    rows = [(1, "a", "x/1"), (2, "b", "x/1"), (3, "b", "y"), (4, "b", ""), (5, "a", "z"), (6, "b", None)]
+    append_table(spark.createDataFrame(rows, schema), path, ["part"])
+    stored = spark.read.schema(schema).parquet(path)
+    replace_partitions(stored.where("kind = 'a'"), path, ["part"], stored.where("part IS NULL OR part <> 'z'").select("part"))
+    assert sorted(map(tuple, spark.read.schema(schema).parquet(path).collect())) == [(1, "a", "x/1"), (5, "a", "z")]
