@@ -18,6 +18,8 @@ ORDER, LEAST = 5, 2
 DISCOUNT = 0.35
 #: Bytes of text that are scored in one task, and that are sorted at once there.
 BLOCK_BYTES, SORT_BYTES = 40_000_000, 2_000_000
+#: Ranges of values that are added up one after the other, and rows that go back to Spark at once.
+RANGES, BATCH_ROWS = 16, 1 << 16
 #: Stands for the end of a text among its words; no word contains white space.
 END = b"\n"
 
@@ -58,12 +60,27 @@ def _portions(table: pa.Table) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def _added(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values among all ``codes``, in order, with the sums of their counts."""
-    joined = np.concatenate(codes)
-    order = np.argsort(joined)
-    joined = joined[order]
-    at = _runs(joined)
-    return joined[at], np.add.reduceat(np.concatenate(counts)[order], at)
+    """The distinct values among all ``codes``, each in order, with the sums of their counts.
+
+    Goes from one range of values to the next, since sorting takes several times the memory of what is sorted.
+    """
+    longest = max(codes, key=len)
+    edges = longest[:: len(longest) // RANGES + 1][1:]
+    cuts = [np.concatenate(([0], np.searchsorted(c, edges), [len(c)])) for c in codes]
+    found, sums = [], []
+    for k in range(len(edges) + 1):
+        joined = np.concatenate([c[cut[k] : cut[k + 1]] for c, cut in zip(codes, cuts)])
+        order = np.argsort(joined)
+        joined = joined[order]
+        at = _runs(joined)
+        found.append(joined[at])
+        sums.append(np.add.reduceat(np.concatenate([n[cut[k] : cut[k + 1]] for n, cut in zip(counts, cuts)])[order], at))
+    return np.concatenate(found), np.concatenate(sums)
+
+
+def _in_batches(table: pa.Table) -> pa.Table:
+    """The same rows in small batches, which Spark takes over one at a time."""
+    return pa.Table.from_batches(table.to_batches(max_chunksize=BATCH_ROWS), table.schema)
 
 
 def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,14 +116,15 @@ def ask(table: pa.Table) -> pa.Table:
     words[END] = int(trained.sum())
     words.update(dict.fromkeys(others.difference(words), 0))
     codes, counts = _added(grams, counts)
-    codes = codes.view(np.int64)
-    n = len(codes) + len(words)
-    return pa.table({
-        "block": pa.array(np.full(n, table.column("block")[0].as_py(), np.int32)),
-        "gram": pa.array(np.concatenate((codes, np.full(len(words), -1)))),
-        "word": pa.array([b""] * len(codes) + list(words), pa.binary()),
-        "n": pa.array(np.concatenate((counts, np.fromiter(words.values(), np.int64, len(words))))),
-    })
+    block = table.column("block")[0]
+
+    def rows(gram: np.ndarray, word: pa.Array, n: np.ndarray) -> pa.Table:
+        return pa.table({"block": pa.repeat(block, len(n)), "gram": pa.array(gram), "word": word, "n": pa.array(n)})
+
+    return _in_batches(pa.concat_tables([
+        rows(codes.view(np.int64), pa.repeat(pa.scalar(b"", pa.binary()), len(codes)), counts),
+        rows(np.full(len(words), -1), pa.array(list(words), pa.binary()), np.fromiter(words.values(), np.int64, len(words))),
+    ]))
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,7 +234,7 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
 
     def answer_grams(table: pa.Table) -> pa.Table:
         grams, counts = (table.column(c).to_numpy() for c in ("gram", "total"))
-        return pa.table({"gram": pa.array(grams), "value": pa.array(code_lengths(grams, counts, pairs))})
+        return _in_batches(pa.table({"gram": pa.array(grams), "value": pa.array(code_lengths(grams, counts, pairs))}))
 
     dealt = documents.select(
         "doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(train, F.lit(False)).alias("train"),

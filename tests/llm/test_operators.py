@@ -59,6 +59,17 @@ def test_scores_match_word_counts(documents):
     assert ppm.score_texts(documents.limit(0), F.lit(True)).count() == 0
 
 
+def test_ppm_counts_contexts_in_small_steps(monkeypatch):
+    monkeypatch.setattr(ppm, "SORT_BYTES", 40)
+    monkeypatch.setattr(ppm, "BATCH_ROWS", 16)
+    texts = [f"{n % 7} made-up text {n * n}".encode() for n in range(60)]
+    asked = ppm.ask(pa.table({"text": texts, "train": [True] * 60, "block": pa.array([3] * 60, pa.int32())}))
+    assert max(b.num_rows for b in asked.to_batches()) == 16
+    grams, counts = np.unique(ppm.events(texts).view(np.int64), return_counts=True)
+    found = [(r["gram"], r["n"]) for r in asked.to_pylist() if r["gram"] >= 0]
+    assert found == list(zip(grams.tolist(), counts.tolist()))
+
+
 def test_byte_after_unseen_context_is_scored_by_its_frequency(spark):
     table = spark.createDataFrame([(0, "see the bee free the tree"), (1, "qqe"), (2, "qqz"), (3, None)], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in ppm.score_texts(table, F.col("doc_id") == 0).collect()}
