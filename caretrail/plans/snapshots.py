@@ -44,9 +44,12 @@ def publish(
     publish that stops at any point changes nothing for readers. Earlier versions stay for
     :func:`show_version`. ``blank`` names partition columns that hold empty text but no NULL,
     since a partition can't tell the two apart. Publish one version of a table at a time.
+
+    Rows are written by the tasks that computed them, which saves shuffling a whole version
+    once more. As each task writes a file per partition, partition by columns of few values.
     """
     path = f"{folder}/{uuid.uuid4().hex}"
-    append_table(rows, path, partition_by)
+    append_table(rows, path, partition_by, rebalance=False)
     version = max(versions(spark, name), default=0) + 1
     register_table(spark, f"{name}__v{version}", path, rows.schema, partition_by)
     show_version(spark, name, version, blank)

@@ -32,3 +32,10 @@ def test_readers_see_whole_versions(spark, tmp_path):
     assert seen(spark, name) == [(1, ""), (2, "ICU")]
     with pytest.raises(ValueError, match="no version 7"):
         show_version(spark, name, 7)
+
+
+def test_rows_are_stored_where_they_were_computed(spark, tmp_path):
+    rows = spark.range(0, 4, 1, 4).select("id", F.lit("ER").alias("department"))
+    publish(spark, "published.moves", rows, str(tmp_path / "moves"), ["department"])
+    assert len(list((tmp_path / "moves").rglob("*.parquet"))) == 4  # one for each task: no shuffle in between
+    assert spark.table("published.moves").count() == 4
