@@ -143,8 +143,11 @@ def ingest_csv_folder(spark: SparkSession, folder: str, warehouse: Warehouse, in
     def unknown(rows: DataFrame, table: str) -> DataFrame:
         if not path_exists(spark, warehouse.path(table)):
             return rows
+        line = ["source_file", "line_no"]
         stored = spark.read.schema("source_file string, line_no int").parquet(warehouse.path(table))
-        return rows.join(stored, ["source_file", "line_no"], "left_anti")
+        # only files with new lines have their whole records compared; the others are known by their line numbers
+        files = rows.select(*line).join(stored, line, "left_anti").select("source_file").distinct()
+        return rows.join(F.broadcast(files), "source_file", "left_semi").join(stored, line, "left_anti")
 
     append_table(unknown(malformed_records(records), MALFORMED_TABLE), warehouse.path(MALFORMED_TABLE))
     register_table(spark, warehouse.catalog_name(MALFORMED_TABLE), warehouse.path(MALFORMED_TABLE), malformed_schema(),

@@ -123,7 +123,8 @@ def csv_records(spark: SparkSession, folder: str) -> DataFrame:
     names = F.transform(F.min_by("values", "_row"), lambda name: F.trim(F.translate(name, "\ufeff", "")))
     headers = records.groupBy("source_file").agg(names.alias("header"), F.min("_row").alias("_first"))
     line = (F.col("_row") - F.col("_first") + 1).cast("int")
-    return records.join(headers, "source_file").select("source_file", line.alias("line_no"), "header", "values")
+    # one small row per file, so that the records themselves stay where they are read
+    return records.join(F.broadcast(headers), "source_file").select("source_file", line.alias("line_no"), "header", "values")
 
 
 def check_csv_records(records: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from caretrail.plans.layers import BRONZE_TABLE, MALFORMED_TABLE, ingest_csv_folder, read_layer
 from caretrail.schema import REQUIRED_COLUMNS
+from caretrail.sources.feed import csv_records
 from caretrail.sources.storage import Warehouse
 
 FILE = 'patient_id,admission_date,department,hospital_id,diagnosis_desc\nP1,2024-01-02,ICU,H1,"a ""b"",\nc"\nP2,,ICU,H1,\n'
@@ -62,3 +63,23 @@ def test_records_of_another_width_are_set_aside_whole(spark, tmp_path):
         (3, 7, ["P2", "2024-01-02", "ICU", "H1", 'a,"b"\n', None, None]),
         (4, 1, ["P,3"]),
     ]
+
+
+def test_records_stay_where_they_are_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(FILE)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = csv_records(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 1  # of the headers
+
+
+def test_a_half_stored_file_is_completed(spark, tmp_path):
+    folder, warehouse = tmp_path / "landing", Warehouse(str(tmp_path / "warehouse"), "csv_half_")
+    folder.mkdir()
+    (folder / "a.csv").write_text(FILE)
+    ingest_csv_folder(spark, str(folder), warehouse)
+    (folder / "a.csv").write_text(FILE + "P7,2024-01-04,ICU,H1,\n")
+    assert ingest_csv_folder(spark, str(folder), warehouse) == 1
+    assert [r[0] for r in stored(spark, warehouse)] == ["P1", "P2", "P7"]
