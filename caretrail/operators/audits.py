@@ -137,9 +137,9 @@ def row_identity_keys() -> Column:
 
 
 def identity_keys(feed: DataFrame) -> DataFrame:
-    """(patient id hash, identity key) pairs."""
+    """(patient id, identity key) pairs; ids as landed, since they are shorter than their hashes."""
     ids = feed.where(F.col("patient_id").isNotNull())
-    keys = ids.select(F.sha2("patient_id", 256).alias("node"), F.explode(row_identity_keys()).alias("key"))
+    keys = ids.select(F.col("patient_id").alias("node"), F.explode(row_identity_keys()).alias("key"))
     return keys.where(F.col("key").isNotNull()).distinct()
 
 
@@ -147,14 +147,13 @@ def link_records(feed: DataFrame) -> DataFrame:
     """Connected components of patient ids linked by shared identity keys.
 
     Every id is linked to the smallest id with the same key, so a key shared by many
-    ids costs one link per id, never one per pair.
+    ids costs one link per id, never one per pair. Ids are hashed once they are grouped.
     """
     membership = identity_keys(feed)
     hubs = membership.groupBy("key").agg(F.min("node").alias("hub"))
     groups = connected_components(membership.join(hubs, "key"), "node", "hub")
-    nodes = feed.where(F.col("patient_id").isNotNull()).select(F.sha2("patient_id", 256).alias("node")).distinct()
+    nodes = feed.where(F.col("patient_id").isNotNull()).select(F.col("patient_id").alias("node")).distinct()
     labels = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("label")).checkpoint()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("patient_id"), F.col("label").alias("cluster_id"), "cluster_size"
-    )
+    hashed = F.sha2("node", 256)
+    clusters = labels.groupBy("label").agg(F.min(hashed).alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(clusters, "label").select(hashed.alias("patient_id"), "cluster_id", "cluster_size")

@@ -34,7 +34,7 @@ def covered_patients(landed: DataFrame, requests: DataFrame) -> DataFrame:
 def covered_lines(landed: DataFrame, patients: DataFrame) -> DataFrame:
     """Landed lines of these patients, and lines without patient id that carry one of their names or e-mails."""
     named = landed.withColumn("patient_id", F.sha2("patient_id", 256)).join(patients, "patient_id", "left_semi")
-    keys = identity_keys(landed).join(patients.withColumnRenamed("patient_id", "node"), "node", "left_semi")
+    keys = identity_keys(landed).withColumn("node", F.sha2("node", 256)).join(patients.withColumnRenamed("patient_id", "node"), "node", "left_semi")
     nameless = landed.where(F.col("patient_id").isNull()).select(*LINE, F.explode(row_identity_keys()).alias("key"))
     return named.select(*LINE).union(nameless.join(keys, "key", "left_semi").select(*LINE)).distinct().checkpoint()
 
