@@ -84,3 +84,8 @@ def test_approx_percentiles_rank_error(spark, odd_dir):
             lo = sum(v < got for v in vals)
             hi = sum(v <= got for v in vals)
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+
+
+def test_features_are_computed_once(spark, small_dir):
+    plan = reports.readmission_risk_model(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "FileScan" not in plan
