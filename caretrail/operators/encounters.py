@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretrail.functions.labels import normalize_code, normalize_flag, normalize_label, trim_spaces
@@ -31,8 +31,11 @@ def hl7_encounters(messages: DataFrame) -> DataFrame:
     """
     records = extract_hl7(messages.withColumn("text", F.col("message"))).dropna(subset=ENCOUNTER_KEY)
     known = records.where(F.col("message_type").isin(STAY_MESSAGES))
+    # Texts only rank copies received at one time, so they are numbered there and not carried any further.
+    copies = Window.partitionBy(*ENCOUNTER_KEY, "message_type", "control_id", "received_at").orderBy("text")
+    known = known.withColumn("copy", F.row_number().over(copies)).drop("text")
     kind = F.array_position(F.array(*map(F.lit, STAY_MESSAGES)), F.col("message_type"))
-    rank = F.struct(kind, "received_at", "control_id", "text")
+    rank = F.struct(kind, "received_at", "control_id", "copy")
 
     def ids(message_type: str) -> Column:
         return F.count_distinct(F.when(F.col("message_type") == message_type, F.col("control_id")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from caretrail.operators.encounters import hl7_encounters
 from caretrail.plans import inputs, wards
 from tests.compare import assert_same, duck
 
@@ -26,3 +27,9 @@ def test_extract_releases_less_as_k_grows(spark, odd_dir):
     released = [wards.research_extract(spark, odd_dir, k).count() for k in (1, 2, 5)]
     assert released[0] == inputs.stays(spark, odd_dir).count()
     assert released == sorted(released, reverse=True)
+
+
+def test_message_texts_are_not_aggregated(spark, odd_dir):
+    plan = hl7_encounters(inputs.hl7(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
+    above, _ = plan.split("Window [row_number()")
+    assert "text#" not in above and "message#" not in above
