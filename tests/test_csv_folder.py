@@ -4,7 +4,7 @@ import pytest
 
 from caretrail.plans.layers import BRONZE_TABLE, MALFORMED_TABLE, ingest_csv_folder, read_layer
 from caretrail.schema import REQUIRED_COLUMNS
-from caretrail.sources.feed import csv_records
+from caretrail.sources.feed import csv_records, landed_fields, malformed_records
 from caretrail.sources.storage import Warehouse
 
 FILE = 'patient_id,admission_date,department,hospital_id,diagnosis_desc\nP1,2024-01-02,ICU,H1,"a ""b"",\nc"\nP2,,ICU,H1,\n'
@@ -65,11 +65,12 @@ def test_records_of_another_width_are_set_aside_whole(spark, tmp_path):
     ]
 
 
-def test_records_stay_where_they_are_read(spark, tmp_path):
+@pytest.mark.parametrize("part", [landed_fields, malformed_records])
+def test_records_stay_where_they_are_read(spark, tmp_path, part):
     (tmp_path / "a.csv").write_text(FILE)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = csv_records(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+        plan = part(csv_records(spark, str(tmp_path)))._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 1  # of the headers
