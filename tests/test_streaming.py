@@ -89,6 +89,32 @@ def test_earlier_copy_that_arrives_late_replaces_the_stored_one(spark, dirs):
     assert [tuple(r) for r in stored] == [(5,)]
 
 
+def test_hourly_admits_add_up_over_batches_and_replays(spark, dirs):
+    inbox, out, checkpoint, other = dirs
+
+    def admits(progress):
+        query = messages.hourly_admits(spark, inbox, out, progress)
+        counts = [(r.sending_facility, r.window_start.hour, r.admits) for r in messages.read_hourly_admits(spark, out).collect()]
+        return query, sorted(counts)
+
+    def admitted(day, control_id, hour):
+        # a made-up message
+        text = MESSAGE.format(id=control_id).replace("PV1|1|I", "PV1|1|I" + "|" * 42 + f"20240101{hour:02}15")
+        row = (control_id, dt.datetime(2024, 1, day), "H0111", text)
+        spark.createDataFrame([row], messages.message_schema()).coalesce(1).write.mode("append").parquet(inbox)
+
+    admitted(1, "M1", 10)
+    assert admits(checkpoint)[1] == [("H0111", 10, 1)]
+    admitted(2, "M1", 10)
+    admitted(3, "M2", 10)
+    admitted(3, "M3", 11)
+    query, counts = admits(checkpoint)
+    assert counts == [("H0111", 10, 2), ("H0111", 11, 1)]
+    # what was sent is remembered; the counts themselves need no state
+    assert [len(p["stateOperators"]) for p in query.recentProgress] == [1] * len(query.recentProgress)
+    assert admits(other)[1] == counts
+
+
 def test_alerts_follow_the_latest_version_of_each_stay(spark):
     from pyspark.sql import functions as F
 
