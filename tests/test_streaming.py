@@ -115,6 +115,14 @@ def test_hourly_admits_add_up_over_batches_and_replays(spark, dirs):
     assert admits(other)[1] == counts
 
 
+def test_landed_files_are_read_once_for_their_names_and_once_for_their_lines(spark, dirs):
+    landing, bronze, checkpoint, _ = dirs
+    land(spark, landing, *[{"source_file": f"f{n}"} for n in range(5)])
+    query = files.ingest_new_files(spark, landing, bronze, checkpoint)
+    assert lines(spark, bronze) == [(f"f{n}", 2) for n in range(5)]
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2 * 5
+
+
 def test_alerts_follow_the_latest_version_of_each_stay(spark):
     from pyspark.sql import functions as F
 
